@@ -25,6 +25,12 @@ from tierhouse.functions.codes import UNKNOWN_CRM, UNKNOWN_ERP
 from tierhouse.operators import enforce_contract, latest_per_key
 from tierhouse.schemas import SILVER_CONTRACTS
 
+
+def _publish(df: DataFrame, table: str, enforce: bool) -> DataFrame:
+    """Rows in contract column order; with ``enforce`` a violation fails the row."""
+    contract = SILVER_CONTRACTS[table]
+    return enforce_contract(df, contract) if enforce else df.select(*contract.columns)
+
 #: Open end of a product version's validity.
 OPEN_END = "9999-12-31"
 
@@ -69,10 +75,10 @@ def cleanse_customers(df: DataFrame, as_of) -> DataFrame:
     )
 
 
-def cust_info(bronze: DataFrame, as_of) -> DataFrame:
+def cust_info(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """Newest version of each CRM customer, cleansed; NULL keys fail the load."""
     latest = latest_per_key(bronze, ["cst_id"], customer_version_order())
-    return enforce_contract(cleanse_customers(latest, as_of), SILVER_CONTRACTS["crm_cust_info"])
+    return _publish(cleanse_customers(latest, as_of), "crm_cust_info", enforce)
 
 
 def split_product_key(key: Column) -> tuple[Column, Column]:
@@ -80,7 +86,7 @@ def split_product_key(key: Column) -> tuple[Column, Column]:
     return F.translate(F.substring(key, 1, 5), "-", "_"), F.substr(key, F.lit(7))
 
 
-def prd_info(bronze: DataFrame, as_of) -> DataFrame:
+def prd_info(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """Every product version with its key split, name trimmed, line decoded and
     missing cost and end date filled."""
     cat_id, prd_key = split_product_key(F.col("prd_key"))
@@ -95,23 +101,23 @@ def prd_info(bronze: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.col("prd_end_dt"), F.lit(OPEN_END).cast("date")).alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
     )
-    return enforce_contract(out, SILVER_CONTRACTS["crm_prod_info"])
+    return _publish(out, "crm_prod_info", enforce)
 
 
-def sales_details(bronze: DataFrame, as_of) -> DataFrame:
+def sales_details(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """Bronze order lines unchanged, under NOT NULL keys, stamped with the load time."""
     out = bronze.withColumn("dwh_create_date", as_of_timestamp(as_of))
-    return enforce_contract(out, SILVER_CONTRACTS["crm_sales_details"])
+    return _publish(out, "crm_sales_details", enforce)
 
 
-def loc_a101(bronze: DataFrame, as_of) -> DataFrame:
+def loc_a101(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """ERP locations: hyphens removed from ids, countries standardised."""
     out = bronze.select(
         strip_chars("cid", "-").alias("cid"),
         decode_country("cntry").alias("cntry"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
     )
-    return enforce_contract(out, SILVER_CONTRACTS["erp_loc_a101"])
+    return _publish(out, "erp_loc_a101", enforce)
 
 
 def erp_customer_id(cid: Column) -> Column:
@@ -119,7 +125,7 @@ def erp_customer_id(cid: Column) -> Column:
     return F.when(F.upper(cid).startswith("NASAW"), F.concat(F.lit("AW"), F.substr(cid, F.lit(6)))).otherwise(cid)
 
 
-def cust_az12(bronze: DataFrame, as_of) -> DataFrame:
+def cust_az12(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """ERP customers: id prefix fixed, future birth dates removed, gender decoded."""
     out = bronze.select(
         erp_customer_id(F.col("cid")).alias("cid"),
@@ -127,10 +133,10 @@ def cust_az12(bronze: DataFrame, as_of) -> DataFrame:
         decode("gen", ERP_GENDER, UNKNOWN_ERP).alias("gen"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
     )
-    return enforce_contract(out, SILVER_CONTRACTS["erp_cust_az12"])
+    return _publish(out, "erp_cust_az12", enforce)
 
 
-def px_cat(bronze: DataFrame, as_of) -> DataFrame:
+def px_cat(bronze: DataFrame, as_of, enforce: bool = True) -> DataFrame:
     """Product categories unchanged, stamped with the load time."""
     out = bronze.withColumn("dwh_create_date", as_of_timestamp(as_of))
-    return enforce_contract(out, SILVER_CONTRACTS["exp_px_cat_g1v2"])
+    return _publish(out, "exp_px_cat_g1v2", enforce)

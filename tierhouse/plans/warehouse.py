@@ -117,6 +117,17 @@ class Warehouse:
             "exp_px_cat_g1v2": self.silver_px_cat,
         }
 
+    def silver_unchecked(self) -> dict[str, DataFrame]:
+        """The six Silver tables' rows before their contracts are enforced."""
+        return {
+            "crm_cust_info": silver.cust_info(self.bronze_cust_info, self.as_of, enforce=False),
+            "crm_prod_info": silver.prd_info(self.bronze_prd_info, self.as_of, enforce=False),
+            "crm_sales_details": silver.sales_details(self.bronze_sales_details, self.as_of, enforce=False),
+            "erp_loc_a101": silver.loc_a101(self.bronze_loc_a101, self.as_of, enforce=False),
+            "erp_cust_az12": silver.cust_az12(self.bronze_cust_az12, self.as_of, enforce=False),
+            "exp_px_cat_g1v2": silver.px_cat(self.bronze_px_cat, self.as_of, enforce=False),
+        }
+
     # Gold -------------------------------------------------------------------
     @cached_property
     def dim_customers(self) -> DataFrame:
