@@ -39,11 +39,12 @@ def guard_error_budget(df: DataFrame, is_error: Column, max_errors: int, label:
     return flagged.where(within).where(~F.col("_is_error")).drop("_is_error")
 
 
-def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
+def enforce_contract(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """Select the contract's columns in order, raising on any row that breaks it.
 
     NULL keys and over-long text fail the row as it is produced, so a write or
-    collect of the result fails without an extra pass over the data.
+    collect of the result fails without an extra pass over the data.  ``keep``
+    names extra columns carried after the contract's.
     """
     cols = []
     for name in contract.columns:
@@ -58,7 +59,7 @@ def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
         for cond, msg in bad:
             expr = F.when(cond, F.raise_error(F.lit(msg))) if expr is None else expr.when(cond, F.raise_error(F.lit(msg)))
         cols.append((expr.otherwise(c) if expr is not None else c).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:

@@ -23,7 +23,9 @@ from tierhouse.functions import (
     trim_spaces,
 )
 from tierhouse.operators import guard_error_budget
-from tierhouse.schemas import BRONZE_WIDTHS
+from tierhouse.schemas import BRONZE_SALES, BRONZE_WIDTHS
+
+BRONZE_SALES_COLUMNS = BRONZE_SALES.fields
 from tierhouse.sources.lines import split_delimited_line, unquote
 
 #: Error rows a typed load tolerates before it fails.

@@ -26,6 +26,18 @@ DIM_CUSTOMER_COLUMNS = (
     "country",
 )
 
+FACT_COLUMNS = (
+    "order_number",
+    "product_key",
+    "customer_key",
+    "order_date",
+    "ship_date",
+    "delivery_date",
+    "quantity",
+    "sales_amount",
+    "unit_price",
+)
+
 DIM_PRODUCT_COLUMNS = (
     "product_id",
     "business_product_key",
