@@ -10,8 +10,6 @@ duplicates.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -20,6 +18,7 @@ from tierhouse.operators import enforce_contract, latest_per_key
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.reports import zero
 from tierhouse.schemas import SILVER_CONTRACTS
+from tierhouse.session import folder_exists
 
 _LOG_SCHEMA = StructType(
     [StructField("file_id", LongType(), False), StructField("loaded_at", TimestampType(), True)]
@@ -27,7 +26,8 @@ _LOG_SCHEMA = StructType(
 
 
 def _exists(path: str) -> bool:
-    return not path.startswith("/") or os.path.isdir(path)
+    found = folder_exists(path)
+    return True if found is None else found
 
 
 class FileLog:

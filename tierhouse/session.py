@@ -62,3 +62,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for ``purpose`` under the shared working folder."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def local_path(path: str) -> str | None:
+    """The local file-system form of ``path`` (plain or ``file:``), else None."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if path.startswith("/"):
+        return path
+    return None
+
+
+def folder_exists(path: str) -> bool | None:
+    """Whether a local folder exists; None when ``path`` is not on the local file system."""
+    local = local_path(path)
+    return None if local is None else os.path.isdir(local)

@@ -13,7 +13,6 @@ log, not the views, is what makes the switch atomic.
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tierhouse.session import folder_exists
+
 _COMMIT_SCHEMA = StructType(
     [
         StructField("seq", LongType(), False),
@@ -46,7 +47,7 @@ class LayerStore:
 
     def _commit_log(self, layer: str) -> DataFrame | None:
         path = self._commits_path(layer)
-        if path.startswith("/") and not os.path.isdir(path):
+        if folder_exists(path) is False:
             return None
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
