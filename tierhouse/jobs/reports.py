@@ -145,3 +145,19 @@ def new_vs_returning_revenue(spark: SparkSession, source_dir: str, as_of=DEFAULT
                              suffix_width: int = DEFAULT_SUFFIX_WIDTH) -> DataFrame:
     """Monthly revenue from first-time versus returning customers."""
     return reports.new_vs_returning_revenue(_wh(spark, source_dir, as_of, suffix_width).fact_sales)
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 4, as_of=DEFAULT_AS_OF,
+                             suffix_width: int = DEFAULT_SUFFIX_WIDTH) -> DataFrame:
+    """Behavioural customer segments from recency, frequency and spend."""
+    from tierhouse.plans import segments
+
+    return segments.customer_segments_kmeans(_wh(spark, source_dir, as_of, suffix_width).fact_sales, as_of, k)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 6, as_of=DEFAULT_AS_OF,
+                             suffix_width: int = DEFAULT_SUFFIX_WIDTH) -> DataFrame:
+    """Monthly revenue history with a trend-and-season forecast."""
+    from tierhouse.plans import segments
+
+    return segments.monthly_revenue_forecast(_wh(spark, source_dir, as_of, suffix_width).fact_sales, horizon)
