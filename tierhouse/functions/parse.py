@@ -32,6 +32,11 @@ DATE_REPAIR_TO = "--- "
 EARLIEST_BIRTH_DATE = "1753-01-01"
 
 
+def _calendar(d: Column) -> Column:
+    """``d`` when it lies in the common era (year 1 on); year 0 is not a calendar year."""
+    return F.when(d >= F.lit("0001-01-01").cast("date"), d)
+
+
 def parse_int(c: Column | str) -> Column:
     """Space-trimmed text of an optional sign and digits as ``int``, else NULL."""
     t = F.trim(_col(c))
@@ -51,19 +56,19 @@ def parse_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Colum
 def parse_iso_date(c: Column | str) -> Column:
     """Text ``yyyy-MM-dd`` naming a real calendar date, else NULL."""
     t = _col(c)
-    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return _calendar(F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd")))
 
 
 def parse_compact_date(c: Column | str) -> Column:
     """Space-trimmed ``yyyyMMdd`` naming a real calendar date, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(COMPACT_DATE_TEXT), F.try_to_date(t, "yyyyMMdd"))
+    return _calendar(F.when(t.rlike(COMPACT_DATE_TEXT), F.try_to_date(t, "yyyyMMdd")))
 
 
 def parse_day_first_date(c: Column | str) -> Column:
     """Space-trimmed ``d-M-yyyy`` naming a real calendar date, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DAY_FIRST_DATE_TEXT), F.try_to_date(t, "d-M-yyyy"))
+    return _calendar(F.when(t.rlike(DAY_FIRST_DATE_TEXT), F.try_to_date(t, "d-M-yyyy")))
 
 
 def repair_date_text(c: Column | str) -> Column:
