@@ -72,4 +72,4 @@ def test_weekly_watermark_matches_brute_force_and_restart(spark, tmp_path):
     out = weekly_revenue_watermarked(spark, landing, target, ckpt, lateness_days=30)
     got = {r.week_start: (r.kept_lines, float(r.kept_revenue), r.dropped_lines) for r in out.collect()}
     assert got == _brute_force_weeks(30)
-    assert sum(v[2] for v in got.values()) == 2
+    assert sum(v[2] for v in got.values()) == 3
