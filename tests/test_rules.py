@@ -173,3 +173,11 @@ def test_latest_per_key_keeps_null_key_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), (1, 3)], "k int, v int")
     out = {tuple(r) for r in latest_per_key(df, ["k"], [F.col("v").desc()]).collect()}
     assert out == {(None, 2), (1, 3)}
+
+
+def test_silver_contract_fails_even_when_only_counted(spark):
+    df = spark.createDataFrame([(None, "AW1", None, None, None, None, None)],
+                               "cst_id int, cst_key string, cst_firstname string, cst_lastname string, "
+                               "cst_marital_status string, cst_gndr string, cst_create_date date")
+    with pytest.raises(Exception, match="must not be NULL"):
+        silver.cust_info(df, datetime(2026, 1, 1)).count()

@@ -42,24 +42,26 @@ def guard_error_budget(df: DataFrame, is_error: Column, max_errors: int, label:
 def enforce_contract(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """Select the contract's columns in order, raising on any row that breaks it.
 
-    NULL keys and over-long text fail the row as it is produced, so a write or
-    collect of the result fails without an extra pass over the data.  ``keep``
-    names extra columns carried after the contract's.
+    NULL keys and over-long text fail the row as it is read, inside a filter
+    that column pruning cannot remove, so a write, collect or count of the
+    result fails without an extra pass over the data.  ``keep`` names extra
+    columns carried after the contract's.
     """
-    cols = []
+    problem = None
     for name in contract.columns:
         c = F.col(name)
-        bad = []
+        rules = []
         if name in contract.not_null:
-            bad.append((c.isNull(), f"{contract.table}.{name} must not be NULL"))
+            rules.append((c.isNull(), f"{contract.table}.{name} must not be NULL"))
         if name in contract.widths:
             w = contract.widths[name]
-            bad.append((F.length(c) > w, f"{contract.table}.{name} is longer than {w} characters"))
-        expr = None
-        for cond, msg in bad:
-            expr = F.when(cond, F.raise_error(F.lit(msg))) if expr is None else expr.when(cond, F.raise_error(F.lit(msg)))
-        cols.append((expr.otherwise(c) if expr is not None else c).alias(name))
-    return df.select(*cols, *keep)
+            rules.append((F.length(c) > w, f"{contract.table}.{name} is longer than {w} characters"))
+        for cond, msg in rules:
+            problem = F.when(cond, F.lit(msg)) if problem is None else problem.when(cond, F.lit(msg))
+    checked = df if problem is None else df.where(
+        F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.lit(True))
+    )
+    return checked.select(*contract.columns, *keep)
 
 
 def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:
