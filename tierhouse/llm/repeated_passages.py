@@ -6,6 +6,8 @@ string belongs to the shard of its anchor, the substring of ``ANCHOR`` bytes wit
 smallest hash, so equal strings meet wherever they stand.  Only text around anchors that
 two documents share can repeat, and only that text is sent to the shards:
 
+0. Texts that are equal to an earlier one are found by hash.  They need no comparison:
+   they go whole, or stay whole if they are shorter than a string.
 1. Documents are dealt to buckets.  Each bucket sends the hashes of its anchors.
 2. The anchors that occur in two documents or more are sent back.
 3. Each bucket sends the distinct text segments around shared anchors.
@@ -60,8 +62,10 @@ def _segments(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
             reach *= 2
         least = np.minimum(least[: starts], least[span - reach : span - reach + starts])
         anchor = (least & np.uint64((1 << 21) - 1)).astype(np.int64)
-        doc = np.searchsorted(offsets, np.arange(at, at + starts), side="right") - 1
-        inside = np.arange(at, at + starts) + WIDTH <= offsets[doc + 1]
+        begin, stop = (np.clip(x, at, at + starts) for x in (offsets[:-1], offsets[1:]))
+        usable = np.clip(offsets[1:] - WIDTH + 1, begin, stop)
+        doc = np.repeat(np.arange(len(begin)), stop - begin)
+        inside = np.repeat(np.arange(2 * len(begin)) % 2 == 0, np.stack([usable - begin, stop - usable], axis=1).ravel())
         mark = np.where(inside, anchor, -1)
         first = np.flatnonzero(np.diff(mark, prepend=-2))
         last = np.append(first[1:], starts) - 1
@@ -73,14 +77,18 @@ def _segments(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts in a row, their bounds, and the keys (null keys as the largest)."""
+def _documents(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all texts in a row, their bounds, the keys and which texts are copies.
+
+    Null keys are the largest.
+    """
     texts = table["_text"].combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     text = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data and offsets[-1] > offsets[0] else np.empty(0, np.uint8)
     keys = table["_key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
-    return text, offsets - offsets[0], keys
+    copies = np.isin(keys, replies["copy"].drop_null().to_numpy())
+    return text, offsets - offsets[0], keys, copies
 
 
 def _binary(*arrays: np.ndarray) -> list[bytes]:
@@ -94,10 +102,16 @@ def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(values) else order
 
 
-def _shared_segments(table: pa.Table, shared: np.ndarray) -> tuple:
-    """Texts of a bucket, its segments at shared anchors, and a hash of each segment's bytes."""
-    text, offsets, keys = _documents(table)
+def _own_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> tuple:
+    """The segments of all texts that are no copies."""
     first, last, anchor, doc = _segments(text, offsets)
+    own = ~copies[doc]
+    return first[own], last[own], anchor[own], doc[own]
+
+
+def _shared_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray, shared: np.ndarray) -> tuple:
+    """The segments at shared anchors, with a hash of each segment's bytes."""
+    first, last, anchor, doc = _own_segments(text, offsets, copies)
     if len(shared):
         place = np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)
         near = np.flatnonzero(shared[place] == anchor)
@@ -107,7 +121,7 @@ def _shared_segments(table: pa.Table, shared: np.ndarray) -> tuple:
     view = memoryview(text.tobytes())
     bounds = zip(first.tolist(), (last + WIDTH).tolist(), strict=True)
     content = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in bounds), np.uint64, len(first))
-    return text, offsets, keys, first, last, anchor, doc, content
+    return first, last, anchor, doc, content
 
 
 def _numbers(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
@@ -117,13 +131,14 @@ def _numbers(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray
 def _anchors(shards: int):
     """Step 1: each bucket's anchor hashes; those of several documents are given twice."""
 
-    def send(table: pa.Table) -> pa.Table:
-        bucket = table["_bucket"][0].as_py()
-        text, offsets, _ = _documents(table)
-        _, _, anchor, doc = _segments(text, offsets)
-        order, firsts = _groups(anchor)
-        rows = []
+    def send(docs: pa.Table, copied: pa.Table) -> pa.Table:
+        rows, anchor = [], np.empty(0, np.uint64)
+        if len(docs):
+            bucket = docs["_bucket"][0].as_py()
+            text, offsets, _, copies = _documents(docs, copied)
+            _, _, anchor, doc = _own_segments(text, offsets, copies)
         if len(anchor):
+            order, firsts = _groups(anchor)
             values, docs = anchor[order][firsts], doc[order]
             several = np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts)
             values = np.repeat(values, 1 + several)
@@ -148,12 +163,13 @@ def _common(table: pa.Table) -> pa.Table:
     rows = []
     for bucket, part, end in zip(buckets.tolist(), parts, ends.tolist(), strict=True):
         if len(kept := np.unique(part[chosen[end - len(part) : end]])):
-            rows.append((bucket, kept.tobytes(), b"", b""))
+            rows.append((bucket, None, kept.tobytes(), b"", b""))
     return _table(rows, *_REPLY)
 
 
-_REPLY = (("_bucket", pa.int32()), ("anchors", pa.binary()), ("content", pa.binary()), ("marks", pa.binary()))
-_REPLY_SCHEMA = "_bucket int, anchors binary, content binary, marks binary"
+#: What is sent back to a bucket: the key of a copy, shared anchors, or marked segments.
+_REPLY = (("_bucket", pa.int32()), ("copy", pa.int64()), ("anchors", pa.binary()), ("content", pa.binary()), ("marks", pa.binary()))
+_REPLY_SCHEMA = "_bucket int, copy bigint, anchors binary, content binary, marks binary"
 
 
 def _send_segments(shards: int):
@@ -163,7 +179,8 @@ def _send_segments(shards: int):
         rows = []
         if len(docs) and len(replies):
             bucket = docs["_bucket"][0].as_py()
-            text, _, keys, first, last, anchor, doc, content = _shared_segments(docs, np.sort(_numbers(replies, "anchors")))
+            text, offsets, keys, copies = _documents(docs, replies)
+            first, last, anchor, doc, content = _shared_segments(text, offsets, copies, np.sort(_numbers(replies, "anchors")))
             order, firsts = _groups(content)
             if len(order):
                 smallest = np.minimum.reduceat(keys[doc[order]], firsts)
@@ -176,7 +193,7 @@ def _send_segments(shards: int):
                     if b > a:
                         own = one[turn[a:b]]
                         bounds = zip(first[own].tolist(), (last[own] + WIDTH).tolist(), strict=True)
-                        rows.append((s, bucket, *_binary(content[own], smallest[turn[a:b]], last[own] + WIDTH - first[own]), b"".join(view[x:y] for x, y in bounds)))
+                        rows.append((s, bucket, *_binary(content[own], smallest[turn[a:b]], (last[own] + WIDTH - first[own]).astype(np.uint8)), b"".join(view[x:y] for x, y in bounds)))
         names = ("content", "keys", "lengths", "text")
         return _table(rows, ("_shard", pa.int32()), ("_bucket", pa.int32()), *[(n, pa.binary()) for n in names])
 
@@ -190,7 +207,7 @@ def _compare(table: pa.Table) -> pa.Table:
     """
     parts = [len(x) // 8 for x in table["content"].to_pylist()]
     bucket = np.repeat(table["_bucket"].to_numpy(), parts)
-    content, keys, lengths = _numbers(table, "content"), _numbers(table, "keys", np.int64), _numbers(table, "lengths", np.int64)
+    content, keys, lengths = _numbers(table, "content"), _numbers(table, "keys", np.int64), _numbers(table, "lengths", np.uint8).astype(np.int64)
     text = _numbers(table, "text", np.uint8)
     order, firsts = _groups(content)
     one, smallest = order[firsts], np.minimum.reduceat(keys[order], firsts)
@@ -219,13 +236,14 @@ def _compare(table: pa.Table) -> pa.Table:
     for number, end, count in zip(table["_bucket"].to_pylist(), ends.tolist(), parts, strict=True):
         own = np.arange(end - count, end)
         if len(own := own[marks[own] != 0]):
-            rows.append((number, b"", *_binary(content[own], marks[own])))
+            rows.append((number, None, b"", *_binary(content[own], marks[own])))
     return _table(rows, *_REPLY)
 
 
 def _cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
     """Step 5: each document's removed spans and remaining bytes."""
-    text, offsets, keys, first, last, _, doc, content = _shared_segments(docs, np.sort(_numbers(replies, "anchors")))
+    text, offsets, keys, copies = _documents(docs, replies)
+    first, last, _, doc, content = _shared_segments(text, offsets, copies, np.sort(_numbers(replies, "anchors")))
     starts = np.zeros(len(text) + 1, bool)
     if len(content):
         order, firsts = _groups(content)
@@ -243,6 +261,7 @@ def _cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
         starts[first[seg] + shift] = (every[seg] >> shift.astype(np.uint64)) & np.uint64(1) != 0
     total = np.cumsum(starts[:-1], dtype=np.int64)
     covered = total > np.concatenate([np.zeros(min(WIDTH, len(total)), np.int64), total[:-WIDTH]])
+    covered |= np.repeat(copies & (np.diff(offsets) >= WIDTH), np.diff(offsets))
     rows = []
     view = text.tobytes()
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -277,8 +296,17 @@ def remove_repeats(
     place = F.xxhash64(F.lit("bucket"), "_key", F.octet_length("_text"))
     dealt = whole.withColumn("_bucket", F.pmod(place, F.lit(buckets)).cast("int"))
 
-    anchors = dealt.groupBy("_bucket").applyInArrow(_anchors(buckets), "_shard int, _bucket int, anchors binary")
+    digest = F.struct(F.xxhash64("_text"), F.xxhash64(F.lit("again"), "_text")).alias("digest")
+    texts = dealt.select(F.col("_bucket").alias("home"), F.coalesce("_key", F.lit(_NO_KEY)).alias("copy"), digest)
+    firsts = texts.groupBy("digest").agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last")
+    copies = texts.join(firsts.select("digest", "first"), "digest").where("copy > first").select(F.col("home").alias("_bucket"), "copy")
+
+    anchors = dealt.groupBy("_bucket").cogroup(copies.groupBy("_bucket")).applyInArrow(
+        _anchors(buckets), "_shard int, _bucket int, anchors binary"
+    )
     shared = anchors.groupBy("_shard").applyInArrow(_common, _REPLY_SCHEMA)
+    nothing = [F.lit(b"").alias(x) for x in ("anchors", "content", "marks")]
+    shared = shared.union(copies.select("_bucket", "copy", *nothing))
     sent = dealt.groupBy("_bucket").cogroup(shared.groupBy("_bucket")).applyInArrow(
         _send_segments(shards), "_shard int, _bucket int, content binary, keys binary, lengths binary, text binary"
     )

@@ -22,11 +22,10 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     codes[:-1] = data
     codes[:-1] += 1
     step = np.diff(codes)
-    at = np.where(step != 0, np.arange(size), size)
-    at = np.minimum.accumulate(at[::-1])[::-1]
+    turns = np.flatnonzero(step)
     small = np.ones(size + 1, bool)
-    small[:-1] = step[at] > 0
-    starts = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    small[:-1] = np.repeat(step[turns] > 0, np.diff(turns, prepend=-1))
+    starts = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(np.int32)
     if len(starts) > 1:
         starts = _order_starts(data, codes, small, starts, depth)
     return _induce(codes, small, starts)[1:]
@@ -38,7 +37,9 @@ def _order_starts(data: np.ndarray, codes: np.ndarray, small: np.ndarray, starts
     is_start[starts] = True
     rough = _induce(codes, small, starts)
     rough = rough[is_start[rough]]
-    place = np.searchsorted(starts, rough)
+    number = np.zeros(len(codes), np.int32)
+    number[starts] = np.arange(len(starts), dtype=np.int32)
+    place = number[rough]
     length = np.diff(starts, append=len(codes))[place] + 1  # up to the next start
     new = np.ones(len(rough), bool)
     new[1:] = (length[1:] != length[:-1]) | ~same_prefix(data, rough[1:], rough[:-1], np.minimum(length[1:], len(data) - np.maximum(rough[1:], rough[:-1])))
@@ -48,16 +49,16 @@ def _order_starts(data: np.ndarray, codes: np.ndarray, small: np.ndarray, starts
     while count < len(starts) and 2 * reach < depth + 2:  # a name spans two bytes or more
         pairs = names * (count + 1)
         pairs[:-reach] += names[reach:]
-        order = np.argsort(pairs, kind="stable")
+        order = np.argsort(pairs)
         new = np.diff(pairs[order], prepend=-1) != 0
         names[order] = np.cumsum(new)
         count, reach = int(new.sum()), reach * 2
-    return starts[np.argsort(names, kind="stable")]
+    return starts[np.argsort(names)]
 
 
 def _induce(codes: np.ndarray, small: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """All suffixes in the order induced by ``starts``."""
-    order = np.empty(len(codes), np.int64)
+    order = np.empty(len(codes), np.int32)
     counts = np.bincount(codes, minlength=257)
     ends = np.cumsum(counts)
     heads = ends - counts
