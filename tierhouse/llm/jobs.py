@@ -102,13 +102,13 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
 
     def load(row: dict) -> tuple:
         text = row["text"] or ""
-        return row["doc_id"], text, phrase_fingerprint.signature(text)
+        return row["doc_id"], text, *phrase_fingerprint.resumable_signature(text, len(text) - len(text) // 3)
 
     def combine(own: tuple, following: tuple) -> tuple:
-        (doc_id, text, known), (_, next_text, next_known) = own, following
+        (doc_id, text, known, resume), (_, next_text, next_known, _) = own, following
         third = len(text) // 3
         edited = text[: len(text) - third] + next_text[:third]
-        changed = phrase_fingerprint.signature(edited) if edited != text else known
+        changed = resume(next_text[:third])
         return (
             doc_id,
             len(text),

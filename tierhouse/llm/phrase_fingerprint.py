@@ -40,38 +40,67 @@ def _power(base: int, size: int) -> np.ndarray:
     return _powers[base][:size]
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """End offsets of the phrases of ``data``; a last, known phrase counts too."""
-    root: dict[int, dict] = {}
-    node, ends = root, []
-    for at, byte in enumerate(data, 1):
-        longer = node.get(byte)
-        if longer is None:
-            node[byte] = {}
-            node = root
-            ends.append(at)
-        else:
-            node = longer
-    if data and (not ends or ends[-1] < len(data)):
-        ends.append(len(data))
-    return ends
+def _phrases(data: bytes, known: set[str], start: str = "") -> tuple[list[str], str]:
+    """The phrases that ``data`` adds to ``known``, and the known one it ends in.
+
+    ``start`` is the unfinished phrase before ``data``.  Each character stands for a byte.
+    """
+    phrase, found = start, []
+    for byte in data.decode("latin-1"):
+        phrase += byte
+        if phrase not in known:
+            known.add(phrase)
+            found.append(phrase)
+            phrase = ""
+    return found, phrase
+
+
+def _smallest(data: bytes, phrases: list[str]) -> np.ndarray:
+    """The smallest hashes of ``phrases``, into which ``data`` was parsed."""
+    if not phrases:
+        return np.empty(0, np.uint32)
+    ends = np.cumsum(np.fromiter(map(len, phrases), np.int64, len(phrases)))
+    starts = np.append(0, ends[:-1])
+    codes = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+    sums = np.append(np.uint64(0), np.cumsum(codes * _power(_MULTIPLIER, len(data)), dtype=np.uint64))
+    x = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
+    x ^= x >> np.uint64(31)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return _distinct((x >> np.uint64(32)).astype(np.uint32))
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])][:SIGNATURE_SIZE] if len(hashes) else hashes
 
 
 def signature(text: str | None) -> np.ndarray:
     """The smallest 32-bit hashes of the text's phrase set, ascending; empty if no text."""
     data = (text or "").encode("utf-8", "replace")
-    hashes = [np.empty(0, np.uint32)]
-    for at in range(0, len(data), DICTIONARY_BYTES):
-        block = data[at : at + DICTIONARY_BYTES]
-        ends = np.array(phrase_ends(block))
-        starts = np.concatenate([[0], ends[:-1]])
-        codes = np.frombuffer(block, np.uint8).astype(np.uint64) + np.uint64(1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _power(_MULTIPLIER, len(block)), dtype=np.uint64)])
-        x = (sums[ends] - sums[starts]) * _power(_INVERSE, len(block))[starts]
-        x ^= x >> np.uint64(31)
-        x *= np.uint64(0xD6E8FEB86659FD93)
-        hashes.append(np.unique((x >> np.uint64(32)).astype(np.uint32))[:SIGNATURE_SIZE])
-    return np.unique(np.concatenate(hashes))[:SIGNATURE_SIZE]
+    blocks = [data[at : at + DICTIONARY_BYTES] for at in range(0, len(data), DICTIONARY_BYTES)]
+    return _distinct(np.concatenate([np.empty(0, np.uint32), *[_smallest(b, _phrases(b, set())[0]) for b in blocks]]))
+
+
+def resumable_signature(text: str, cut: int) -> tuple[np.ndarray, Callable[[str], np.ndarray]]:
+    """The signature of ``text``, and a function for texts that agree up to ``cut``.
+
+    Given what follows there instead, it returns the signature of the changed text.  The
+    common part is parsed once.
+    """
+    head, known = text[:cut].encode("utf-8", "replace"), set()
+    if len(head) > DICTIONARY_BYTES:
+        return signature(text), lambda ending: signature(text[:cut] + ending)
+    first, start = _phrases(head, known)
+
+    def resume(ending: str) -> np.ndarray:
+        rest = ending.encode("utf-8", "replace")
+        if len(head) + len(rest) > DICTIONARY_BYTES:
+            return signature(text[:cut] + ending)
+        more, _ = _phrases(rest, known, start)
+        known.difference_update(more)
+        return _smallest(head + rest, first + more)
+
+    return resume(text[cut:]), resume
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
