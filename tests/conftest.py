@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from tierhouse.jobs import layers
 from tierhouse.session import build_session
 
 
@@ -35,3 +36,12 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def star_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The star schema of the sf0.01 extracts, stored as tables."""
+    folder = tmp_path_factory.mktemp("star")
+    for job in (layers.dim_customers, layers.dimension_products, layers.fact_sales):
+        job(spark, small_dir).write.parquet(str(folder / f"{job.__name__}.parquet"))
+    return str(folder)

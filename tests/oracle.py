@@ -11,12 +11,13 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` with every ``<name>.parquet`` in ``folder`` registered as view ``name``."""
+def duckdb_rows(sql: str, *folders: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with every ``<name>.parquet`` in ``folders`` registered as view ``name``."""
     con = duckdb.connect()
-    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+    for path in sorted(p for folder in folders for p in glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -43,9 +44,9 @@ def _key(row):
     return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else "") for x in row)
 
 
-def assert_same_rows(df, sql: str, folder: str, max_show: int = 10) -> None:
+def assert_same_rows(df, sql: str, *folders: str, max_show: int = 10) -> None:
     """Assert the Spark DataFrame and the SQL return the same columns and bag of rows."""
-    cols, expected = duckdb_rows(sql, folder)
+    cols, expected = duckdb_rows(sql, *folders)
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     want = Counter(tuple(_norm(v) for v in r) for r in expected)

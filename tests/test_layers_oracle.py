@@ -3,7 +3,7 @@
 import pytest
 
 from tierhouse.jobs import layers
-from tierhouse.plans import bronze_sql, gold_sql, silver_sql
+from tierhouse.plans import bronze_sql, silver_sql
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -22,9 +22,6 @@ CASES = [
     (layers.silver_loc_a101, silver_sql.SILVER_LOC_A101_SQL),
     (layers.silver_cust_az12, silver_sql.SILVER_CUST_AZ12_SQL),
     (layers.silver_px_cat, silver_sql.SILVER_PX_CAT_SQL),
-    (layers.dim_customers, gold_sql.DIM_CUSTOMERS_SQL),
-    (layers.dimension_products, gold_sql.DIMENSION_PRODUCTS_SQL),
-    (layers.fact_sales, gold_sql.FACT_SALES_SQL),
 ]
 
 

@@ -21,5 +21,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_audit_matches_reference_sql(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), sql, small_dir)
+def test_audit_matches_reference_sql(spark, small_dir, star_dir, job, sql):
+    assert_same_rows(job(spark, small_dir), sql, small_dir, star_dir)

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from tierhouse.functions.text import _col
 
 #: Optional sign and decimal digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 #: Optional sign, digits, and an optional point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-#: yyyy-MM-dd
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+#: yyyy-MM-dd; there is no year 0.
+ISO_DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 #: yyyyMMdd
-COMPACT_DATE_TEXT = r"^[0-9]{8}$"
+COMPACT_DATE_TEXT = r"^(?!0000)[0-9]{8}\z"
 #: d-M-yyyy, day and month of one or two digits.
-DAY_FIRST_DATE_TEXT = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DAY_FIRST_DATE_TEXT = r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
 
 #: Date-repair translation: slash, en dash and em dash become hyphens, a
 #: no-break space becomes a space and a tab is deleted.
@@ -32,11 +32,6 @@ DATE_REPAIR_TO = "--- "
 EARLIEST_BIRTH_DATE = "1753-01-01"
 
 
-def _calendar(d: Column) -> Column:
-    """``d`` when it lies in the common era (year 1 on); year 0 is not a calendar year."""
-    return F.when(d >= F.lit("0001-01-01").cast("date"), d)
-
-
 def parse_int(c: Column | str) -> Column:
     """Space-trimmed text of an optional sign and digits as ``int``, else NULL."""
     t = F.trim(_col(c))
@@ -56,19 +51,19 @@ def parse_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Colum
 def parse_iso_date(c: Column | str) -> Column:
     """Text ``yyyy-MM-dd`` naming a real calendar date, else NULL."""
     t = _col(c)
-    return _calendar(F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_compact_date(c: Column | str) -> Column:
     """Space-trimmed ``yyyyMMdd`` naming a real calendar date, else NULL."""
     t = F.trim(_col(c))
-    return _calendar(F.when(t.rlike(COMPACT_DATE_TEXT), F.try_to_date(t, "yyyyMMdd")))
+    return F.when(t.rlike(COMPACT_DATE_TEXT), F.try_to_date(t, "yyyyMMdd"))
 
 
 def parse_day_first_date(c: Column | str) -> Column:
     """Space-trimmed ``d-M-yyyy`` naming a real calendar date, else NULL."""
     t = F.trim(_col(c))
-    return _calendar(F.when(t.rlike(DAY_FIRST_DATE_TEXT), F.try_to_date(t, "d-M-yyyy")))
+    return F.when(t.rlike(DAY_FIRST_DATE_TEXT), F.try_to_date(t, "d-M-yyyy"))
 
 
 def repair_date_text(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse import DEFAULT_AS_OF, DEFAULT_SUFFIX_WIDTH
-from tierhouse.plans import baskets, history, quality
+from tierhouse.plans import baskets, history, order_flow, quality
 from tierhouse.plans.warehouse import Warehouse
 from tierhouse.schemas import RAW_SCHEMAS
 
@@ -172,3 +172,18 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = 0.0
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """Products on at least ``share`` of all order lines."""
     return baskets.approx_top_products(Warehouse(spark, source_dir, as_of).silver_sales_details, share)
+
+
+def customer_churn_flags(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers overdue for an order by their own habit."""
+    return order_flow.customer_churn_flags(Warehouse(spark, source_dir).bronze_sales_details, as_of)
+
+
+def product_return_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns and credit notes per product and month."""
+    return order_flow.product_return_candidates(Warehouse(spark, source_dir).bronze_sales_details)
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines not yet shipped at the end of each day."""
+    return order_flow.daily_order_backlog(Warehouse(spark, source_dir).bronze_sales_details)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse import DEFAULT_AS_OF, DEFAULT_SUFFIX_WIDTH
+from tierhouse.jobs import loads
 from tierhouse.plans import reports
+from tierhouse.plans.reload import GOLD_OBJECTS
 from tierhouse.plans.warehouse import Warehouse
+from tierhouse.sources.storage import LayerStore
 
 
 def _wh(spark, source_dir, as_of, suffix_width) -> Warehouse:
@@ -161,3 +164,17 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int
     from tierhouse.plans import segments
 
     return segments.monthly_revenue_forecast(_wh(spark, source_dir, as_of, suffix_width).fact_sales, horizon)
+
+
+def published_sales_flat(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """One flat sales table, read from the published Gold layer by its stable names.
+
+    Without ``warehouse_dir`` the layer is first published from the extracts; with it, the
+    names are pointed at the layer stored there.
+    """
+    if warehouse_dir is None:
+        loads.gold_publish(spark, source_dir, as_of=as_of)
+    else:
+        LayerStore(spark, warehouse_dir).register_views("gold", list(GOLD_OBJECTS))
+    customers, products, fact = (spark.table(f"gold.{name}") for name in GOLD_OBJECTS)
+    return reports.sales_flat(fact, customers, products)

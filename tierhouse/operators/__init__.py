@@ -8,11 +8,10 @@ from tierhouse.operators.audit import (
     row_count,
 )
 from tierhouse.operators.dedup import latest_per_key, ordering
-from tierhouse.operators.joins import bounded_broadcast, left_lookup
+from tierhouse.operators.joins import left_lookup
 from tierhouse.operators.keys import dense_keys
 
 __all__ = [
-    "bounded_broadcast",
     "contract_violations",
     "dense_keys",
     "enforce_contract",

@@ -1,9 +1,8 @@
 """Lookups from large fact rows into dimensions.
 
-A dimension side is broadcast only after its row count is proven to be under a
-bound (the check reads at most ``max_rows + 1`` rows).  Larger sides use a
-shuffle join; adaptive execution then splits partitions of hot keys on the
-fact side (for example one reseller placing a tenth of all lines).
+They are plain joins: adaptive execution broadcasts a side whose measured size allows
+it and otherwise splits the partitions of hot keys, for example one reseller placing a
+tenth of all order lines.
 """
 
 from __future__ import annotations
@@ -13,36 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows a narrow lookup side (a key of at most a few dozen characters and a few
-#: numbers) may have to be broadcast: about 2 million rows stay near 200 MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than needed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its row count is within ``max_rows``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def left_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: Column,
-    dim_key: str,
-    take: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def left_lookup(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str, take: Sequence[str]) -> DataFrame:
     """Left-join ``fact`` to the narrow projection ``dim[dim_key, *take]``.
 
     ``dim_key`` names a column of ``dim`` already in comparison form; every
     matching dimension row yields an output row and unmatched fact rows keep
-    NULLs.  The dimension side is broadcast when its size is proven small.
+    NULLs.
     """
     side = dim.select(F.col(dim_key).alias("_lookup_key"), *take).where(F.col("_lookup_key").isNotNull())
-    side = bounded_broadcast(side, max_broadcast_rows)
-    joined = fact.join(side, fact_key == F.col("_lookup_key"), "left")
-    return joined.drop("_lookup_key")
+    return fact.join(side, fact_key == F.col("_lookup_key"), "left").drop("_lookup_key")

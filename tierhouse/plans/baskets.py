@@ -1,9 +1,9 @@
 """Order-level and approximate analytics over Silver order lines.
 
-Approximate answers use Spark's sketches (HyperLogLog++ distinct counts and
+Approximate answers use Spark's sketches (HyperLogLog distinct counts and
 Greenwald-Khanna quantiles), which merge partial results from every task and
-never gather the data; where an exact answer is as cheap (small groups, plain
-counts with map-side combining), it is computed exactly.
+never gather the data; where an exact answer is as cheap (plain counts with
+map-side combining), it is computed exactly.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions import fold_key
-from tierhouse.operators import bounded_broadcast
 from tierhouse.plans.reports import order_month, ratio, zero
 
-#: Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_DISTINCT_BELOW = 1000
+#: Binary logarithm of the buckets in the distinct-count sketch; its error is below 1 %.
+DISTINCT_LOG_SIZE = 14
 #: Accuracy of the quantile sketch (relative rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -69,35 +66,19 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 10) -> DataFrame:
         "orders_a",
         "orders_b",
         ratio(F.col("pair_orders"), n_orders).alias("support"),
-        ratio(F.col("pair_orders") * n_orders, F.col("orders_a") * F.col("orders_b")).alias("lift"),
+        ratio(F.col("pair_orders").cast("double") * n_orders, F.col("orders_a").cast("double") * F.col("orders_b")).alias("lift"),
     )
 
 
 def approx_distinct_customers_monthly(sales: DataFrame) -> DataFrame:
     """Lines and estimated distinct customers per order month.
 
-    A HyperLogLog++ sketch estimates each month; months whose estimate is small
-    are recounted exactly, which makes small months exact at little cost.
+    The sketch is exact for months with few customers.
     """
-    rows = sales.where(F.col("sls_order_dt").isNotNull()).select(
-        order_month("sls_order_dt").alias("order_month"), "sls_cust_key"
-    )
-    est = rows.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("sls_cust_key", DISTINCT_RSD).alias("_approx"),
-    )
-    small = est.where(F.col("_approx") <= EXACT_DISTINCT_BELOW).select("order_month")
-    exact = (
-        rows.where(F.col("sls_cust_key").isNotNull())
-        .join(bounded_broadcast(small), "order_month", "left_semi")
-        .distinct()
-        .groupBy("order_month")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "order_month", "left").select(
-        "order_month",
-        "lines",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("customers_approx"),
+    rows = sales.where(F.col("sls_order_dt").isNotNull())
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("sls_cust_key", F.lit(DISTINCT_LOG_SIZE)))
+    return rows.groupBy(order_month("sls_order_dt").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(customers, F.lit(0)).cast("bigint").alias("customers_approx")
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tierhouse import DEFAULT_SUFFIX_WIDTH
 from tierhouse.functions import fold_key, strip_chars
 from tierhouse.operators import dense_keys, latest_per_key, left_lookup
-from tierhouse.operators.joins import DEFAULT_BROADCAST_ROWS
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -132,7 +131,6 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     suffix_width: int = DEFAULT_SUFFIX_WIDTH,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per order line and matching product and customer.
@@ -145,8 +143,8 @@ def fact_sales(
     prod = products.select(fold_key("business_product_key").alias("_pk"), "surrogate_product_key")
     cust = customers.select(customer_suffix_key(suffix_width).alias("_ck"), "customer_key")
     lines = sales.withColumn("_pk_fact", fold_key("sls_prd_key")).withColumn("_ck_fact", fold_key("sls_cust_key"))
-    with_product = left_lookup(lines, prod, F.col("_pk_fact"), "_pk", ["surrogate_product_key"], max_broadcast_rows)
-    with_both = left_lookup(with_product, cust, F.col("_ck_fact"), "_ck", ["customer_key"], max_broadcast_rows)
+    with_product = left_lookup(lines, prod, F.col("_pk_fact"), "_pk", ["surrogate_product_key"])
+    with_both = left_lookup(with_product, cust, F.col("_ck_fact"), "_ck", ["customer_key"])
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("surrogate_product_key").alias("product_key"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions import fold_key
-from tierhouse.operators import bounded_broadcast, latest_per_key
+from tierhouse.operators import latest_per_key
 from tierhouse.plans.silver import OPEN_END, cleanse_customers, customer_version_order
 
 
@@ -41,7 +41,7 @@ def sales_with_product_version_asof(
     sales: DataFrame, prd: DataFrame, keep_category: bool = False
 ) -> DataFrame:
     """Each order line with the product version in effect on its order date."""
-    intervals = bounded_broadcast(product_intervals(prd))
+    intervals = product_intervals(prd)
     d = F.col("sls_order_dt")
     cond = (
         (fold_key("sls_prd_key") == F.col("_vk"))
@@ -61,7 +61,7 @@ def margin_by_category_year(asof_rows: DataFrame, categories: DataFrame) -> Data
     """Revenue, cost and margin per category and order year at point-in-time cost."""
     names = categories.groupBy(fold_key("id").alias("_ck")).agg(F.min("cat").alias("category"))
     rows = asof_rows.where(F.col("sls_order_dt").isNotNull()).join(
-        bounded_broadcast(names), fold_key("cat_id") == F.col("_ck"), "left"
+        names, fold_key("cat_id") == F.col("_ck"), "left"
     )
     costed = _costed(rows)
     line_cost = F.col("prd_cost") * F.col("sls_quantity")

@@ -18,18 +18,13 @@ from tierhouse.operators import enforce_contract, latest_per_key
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.reports import zero
 from tierhouse.schemas import SILVER_CONTRACTS
-from tierhouse.session import folder_exists
+from tierhouse.session import path_exists
 
 _LOG_SCHEMA = StructType(
     [StructField("file_id", LongType(), False), StructField("loaded_at", TimestampType(), True)]
 )
 
 
-def _exists(path: str) -> bool:
-    found = folder_exists(path)
-    return True if found is None else found
-
-
 class FileLog:
     """The set of extract files a target has fully loaded."""
 
@@ -38,11 +33,8 @@ class FileLog:
         self.path = path
 
     def files(self) -> DataFrame:
-        if _exists(self.path):
-            try:
-                return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select("file_id").distinct()
-            except Exception:
-                pass
+        if path_exists(self.spark, self.path):
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select("file_id").distinct()
         return self.spark.createDataFrame([], _LOG_SCHEMA).select("file_id")
 
     def record(self, file_ids: DataFrame) -> None:
@@ -58,10 +50,8 @@ def _write_new_partitions(rows: DataFrame, data_path: str) -> None:
 
 
 def _committed(spark: SparkSession, data_path: str, log: FileLog) -> DataFrame:
-    if not _exists(data_path):
-        return None
     data = spark.read.parquet(data_path).withColumn("file_id", F.col("file_id").cast("bigint"))
-    return data.join(F.broadcast(log.files()), "file_id", "left_semi")
+    return data.join(log.files(), "file_id", "left_semi")
 
 
 def load_new_sales_files(
@@ -83,9 +73,8 @@ def load_new_sales_files(
         *bronze._sales_legacy_columns(), F.lit("v1").alias("layout"), "file_id"
     ).withColumn("sls_ord_num", F.col("sls_ord_num").cast("string"))
     _write_new_partitions(v2.unionByName(v1), data_path)
-    if _exists(data_path):
-        written = spark.read.parquet(data_path).select(F.col("file_id").cast("bigint")).distinct()
-        log.record(written.join(done, "file_id", "left_anti"))
+    given = current.select("file_id").union(legacy.select("file_id")).distinct()
+    log.record(given.join(done, "file_id", "left_anti"))
     out = _committed(spark, data_path, log)
     cols = [f.name for f in bronze.BRONZE_SALES_COLUMNS] + ["layout", "file_id"]
     return out.select(*cols)
@@ -125,9 +114,7 @@ def append_fact_for_new_files(
     sales = enforce_contract(stamped, SILVER_CONTRACTS["crm_sales_details"], keep=("file_id",))
     fact = gold.fact_sales(sales, products, customers, suffix_width, extra=("file_id",))
     _write_new_partitions(fact, data_path)
-    if _exists(data_path):
-        written = spark.read.parquet(data_path).select(F.col("file_id").cast("bigint")).distinct()
-        log.record(written.join(done, "file_id", "left_anti"))
+    log.record(new_rows.select("file_id").distinct())
     return _committed(spark, data_path, log).select(*gold.FACT_COLUMNS, "file_id")
 
 
@@ -162,17 +149,18 @@ def merge_customer_files(
     done = log.files()
     pending = raw_cust.join(done, "file_id", "left_anti")
     incoming = bronze.cust_info(pending).withColumn("bucket", F.pmod(F.xxhash64("cst_id"), F.lit(buckets)))
-    if _exists(state_path):
+    if path_exists(spark, state_path):
         state = spark.read.parquet(state_path)
         touched = incoming.select("bucket").distinct()
-        current = state.join(F.broadcast(touched), "bucket", "left_semi").select(*_STATE_COLUMNS, "bucket")
+        current = state.join(touched, "bucket", "left_semi").select(*_STATE_COLUMNS, "bucket")
         candidates = current.unionByName(incoming)
     else:
         candidates = incoming
     merged = latest_per_key(candidates, ["cst_id"], silver.customer_version_order()).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-        state_path
-    )
+    silver.cust_info(merged, as_of).write.format("noop").mode("overwrite").save()  # a breach of the contract stops here
+    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(state_path)
     log.record(pending.select("file_id").distinct())
     stored = spark.read.parquet(state_path).select(*_STATE_COLUMNS)
     return silver.cust_info(stored, as_of)
@@ -194,7 +182,7 @@ def monthly_revenue_restatements(raw_sales: DataFrame, manifest: DataFrame) -> D
     )
     so_far = Window.partitionBy("order_month").orderBy("file_rank").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        added.join(F.broadcast(ranked), "file_id")
+        added.join(ranked, "file_id")
         .select(
             "order_month",
             "file_id",

@@ -30,7 +30,7 @@ from tierhouse.functions import (
 )
 from tierhouse.functions.codes import UNKNOWN_CRM, UNKNOWN_ERP
 from tierhouse.functions.parse import DATE_REPAIR_FROM, EARLIEST_BIRTH_DATE
-from tierhouse.operators import bounded_broadcast, contract_violations
+from tierhouse.operators import contract_violations
 from tierhouse.plans.bronze import _field, _well_formed, cust_az12_fields
 from tierhouse.plans.gold import customer_suffix_key, erp_match_key
 from tierhouse.plans.silver import as_of_date
@@ -110,7 +110,7 @@ def delivery_rank() -> Column:
 
 def sales_lines_deduplicated(raw_sales: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per distinct raw sales line with copies, files and first delivering file."""
-    files = bounded_broadcast(manifest.select("file_id", "delivered_at"))
+    files = manifest.select("file_id", "delivered_at")
     rows = raw_sales.join(files, "file_id", "left")
     return rows.groupBy(*SALES_TEXT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
@@ -143,7 +143,9 @@ def source_column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
             F.count(value).cast("bigint").alias("distinct_count"),
             F.max(F.length(value)).cast("int").alias("max_length"),
         )
-        out.append(prof.select(F.lit(table).alias("table_name"), "*"))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "blank_count", "distinct_count")]
+        out.append(names.join(prof, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", *counts, "max_length"))
     return _union(out)
 
 
@@ -210,7 +212,7 @@ def lag_bucket(lag: Column) -> Column:
 
 def late_arriving_lines(raw_sales: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines per lateness bucket: delivering file's extract date minus order date."""
-    files = bounded_broadcast(manifest.select("file_id", "extract_date"))
+    files = manifest.select("file_id", "extract_date")
     rows = raw_sales.select("file_id", "sls_ord_num", parse_compact_date("sls_order_dt").alias("d")).join(
         files, "file_id", "left"
     )
@@ -291,8 +293,8 @@ def sales_reference_integrity(raw_sales: DataFrame, products: DataFrame, custome
         F.trim("sls_prd_key").alias("pk"),
         F.trim("sls_cust_id").alias("ck"),
     )
-    rows = rows.join(bounded_broadcast(known_products), fold_key("pk") == F.col("_pk"), "left")
-    rows = rows.join(bounded_broadcast(known_customers), parse_int("ck") == F.col("_cid"), "left")
+    rows = rows.join(known_products, fold_key("pk") == F.col("_pk"), "left")
+    rows = rows.join(known_customers, parse_int("ck") == F.col("_cid"), "left")
     p_missing = F.col("_p_ok").isNull()
     c_missing = F.col("_c_ok").isNull()
     per_file = rows.groupBy("file_id").agg(
@@ -423,7 +425,7 @@ def fact_suffix_collisions(silver_sales: DataFrame, dim: DataFrame, suffix_width
     suffixes = dim.groupBy(customer_suffix_key(suffix_width).alias("_ck")).agg(
         F.count_distinct("customer_id").alias("_matches")
     )
-    joined = keys.join(bounded_broadcast(suffixes), fold_key("sls_cust_key") == F.col("_ck"), "left")
+    joined = keys.join(suffixes, fold_key("sls_cust_key") == F.col("_ck"), "left")
     matches = F.coalesce(F.col("_matches"), F.lit(0)).cast("bigint")
     return joined.select("sls_cust_key", matches.alias("matching_customers"), "lines").where(
         F.col("matching_customers") != 1

@@ -1,7 +1,10 @@
-"""Reference SQL (DuckDB dialect) for data-quality audits at default parameters."""
+"""Reference SQL (DuckDB dialect) for data-quality audits at default parameters.
+
+Audits of the star schema read its tables: ``dim_customers`` and ``fact_sales``.
+"""
 
 from tierhouse.plans.bronze_sql import BRONZE_CTES, compact_date_sql, decimal_sql
-from tierhouse.plans.gold_sql import GOLD_CTES
+from tierhouse.plans.silver_sql import SILVER_CTES
 
 EXTRACT_MANIFEST_RECONCILE_SQL = """
 WITH counts AS (
@@ -90,13 +93,13 @@ SELECT 'gen', gen,
             WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END, count(*)
 FROM bronze_cust_az12 GROUP BY 2"""
 
-FACT_ORPHAN_REPORT_SQL = GOLD_CTES + """
+FACT_ORPHAN_REPORT_SQL = SILVER_CTES + """
 SELECT product_key IS NOT NULL AS product_matched, customer_key IS NOT NULL AS customer_matched,
        count(*) AS row_count, CAST(sum(sales_amount) AS DECIMAL(20,2)) AS sales_amount,
        count(DISTINCT order_number) AS distinct_orders
 FROM fact_sales GROUP BY 1, 2"""
 
-AMOUNT_RECONCILIATION_SQL = GOLD_CTES + """
+AMOUNT_RECONCILIATION_SQL = SILVER_CTES + """
 SELECT 'bronze' AS layer, count(*) AS row_count, CAST(sum(sls_quantity) AS BIGINT) AS quantity_sum,
        CAST(sum(sls_amount) AS DECIMAL(20,2)) AS amount_sum, count(*) FILTER (WHERE sls_amount IS NULL) AS null_amounts
 FROM bronze_sales_details
@@ -107,13 +110,13 @@ UNION ALL
 SELECT 'gold', count(*), CAST(sum(quantity) AS BIGINT), CAST(sum(sales_amount) AS DECIMAL(20,2)),
        count(*) FILTER (WHERE sales_amount IS NULL) FROM fact_sales"""
 
-BASKET_SIZE_DISTRIBUTION_SQL = GOLD_CTES + """,
+BASKET_SIZE_DISTRIBUTION_SQL = SILVER_CTES + """,
 o AS (SELECT sls_ord_num, count(*) AS lines, count(DISTINCT upper(rtrim(sls_prd_key, ' '))) AS distinct_products,
              sum(coalesce(sls_amount, 0)) AS rev
       FROM silver_sales_details GROUP BY 1)
 SELECT lines, distinct_products, count(*) AS orders, CAST(sum(rev) AS DECIMAL(20,2)) AS revenue FROM o GROUP BY 1, 2"""
 
-FACT_SUFFIX_COLLISIONS_SQL = GOLD_CTES + """,
+FACT_SUFFIX_COLLISIONS_SQL = SILVER_CTES + """,
 k AS (SELECT sls_cust_key, count(*) AS lines FROM silver_sales_details WHERE sls_cust_key IS NOT NULL GROUP BY 1),
 s AS (SELECT upper(rtrim(right(customer_number, 5), ' ')) AS ck, count(DISTINCT customer_id) AS m
       FROM dim_customers GROUP BY 1)

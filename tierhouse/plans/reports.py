@@ -180,12 +180,11 @@ def customer_rfm_scores(fact: DataFrame, as_of) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     )
-    n = base.select(F.count(F.lit(1))).scalar()
     key = F.col("customer_key").asc()
-    r = dense_keys(base, [F.col("recency_days").desc(), key], "_r").select("customer_key", "_r")
-    f = dense_keys(base, [F.col("frequency").asc(), key], "_f").select("customer_key", "_f")
-    m = dense_keys(base, [F.col("monetary").asc(), key], "_m").select("customer_key", "_m")
-    scored = base.join(r, "customer_key").join(f, "customer_key").join(m, "customer_key")
+    scored = dense_keys(base, [F.col("recency_days").desc(), key], "_r")
+    scored = dense_keys(scored, [F.col("frequency").asc(), key], "_f")
+    scored = dense_keys(scored, [F.col("monetary").asc(), key], "_m")
+    n = scored.select(F.count(F.lit(1))).scalar()
     out = scored.select(
         "customer_key",
         "recency_days",
@@ -419,9 +418,9 @@ def revenue_concentration(fact: DataFrame) -> DataFrame:
     curve without collecting customers anywhere.
     """
     totals = customer_totals(fact).select("customer_key", "revenue")
-    n = totals.select(F.count(F.lit(1))).scalar()
-    total = totals.select(F.sum("revenue")).scalar()
     ranked = dense_keys(totals, [F.col("revenue").desc(), F.col("customer_key").asc()], "_pos")
+    n = ranked.select(F.count(F.lit(1))).scalar()
+    total = ranked.select(F.sum("revenue")).scalar()
     step = (F.floor((F.col("_pos") - 1) * 100 / n) + 1).cast("int")
     per_step = ranked.groupBy(step.alias("pct")).agg(F.sum("revenue").alias("_step_revenue"))
     steps = ranked.sparkSession.range(1, 101).select(F.col("id").cast("int").alias("pct"))
@@ -455,3 +454,11 @@ def new_vs_returning_revenue(fact: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_new"), F.col("rev")).otherwise(zero())).cast("decimal(20,2)").alias("new_revenue"),
         F.sum(F.when(~F.col("is_new"), F.col("rev")).otherwise(zero())).cast("decimal(20,2)").alias("returning_revenue"),
     )
+
+
+def sales_flat(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every fact row with the attributes of its customer and product."""
+    own = ["order_number", "order_date", "ship_date", "delivery_date", "quantity", "sales_amount", "unit_price"]
+    buyer = ["customer_id", "customer_number", "marital_status", "gender", "birth_date", "country"]
+    item = ["business_product_key", "product_name", "category", "subcategory", "product_line"]
+    return with_products(with_customers(fact, customers, buyer), products, item).select(*own, *buyer, *item)

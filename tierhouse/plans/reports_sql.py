@@ -1,6 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the sales reports at default parameters."""
+"""Reference SQL (DuckDB dialect) for the sales reports at default parameters.
 
-from tierhouse.plans.gold_sql import GOLD_CTES
+It reads the star schema: the tables ``dim_customers``, ``dimension_products`` and
+``fact_sales``.
+"""
+
+#: Opens the WITH clause that the queries continue.
+_STAR = "WITH star AS (SELECT 1 AS ready)"
 
 _REV0 = "CAST(sum(coalesce(sales_amount, 0)) AS DECIMAL(20,2))"
 _MONTH_LABEL = "printf('%04d-%02d', {ix} // 12, {ix} % 12 + 1)"
@@ -11,23 +16,23 @@ def _label(ix: str) -> str:
     return _MONTH_LABEL.format(ix=ix)
 
 
-REVENUE_BY_MONTH_SQL = GOLD_CTES + """
+REVENUE_BY_MONTH_SQL = _STAR + """
 SELECT strftime(order_date, '%Y-%m') AS order_month, count(DISTINCT order_number) AS orders, count(*) AS lines,
        CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales_amount) AS DECIMAL(20,2)) AS revenue
 FROM fact_sales GROUP BY 1"""
 
-REVENUE_BY_COUNTRY_YEAR_SQL = GOLD_CTES + """
+REVENUE_BY_COUNTRY_YEAR_SQL = _STAR + """
 SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, c.country, count(*) AS lines,
        count(DISTINCT c.customer_id) AS customers, CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS revenue
 FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2"""
 
-REVENUE_BY_CATEGORY_YEAR_SQL = GOLD_CTES + """
+REVENUE_BY_CATEGORY_YEAR_SQL = _STAR + """
 SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category, p.subcategory, count(*) AS lines,
        count(DISTINCT f.product_key) AS products, CAST(sum(f.quantity) AS BIGINT) AS quantity,
        CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS revenue
 FROM fact_sales f LEFT JOIN dimension_products p ON f.product_key = p.surrogate_product_key GROUP BY 1, 2, 3"""
 
-REVENUE_BY_PRODUCT_LINE_YEAR_SQL = GOLD_CTES + """,
+REVENUE_BY_PRODUCT_LINE_YEAR_SQL = _STAR + """,
 by_line AS (
   SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_line, count(*) AS lines,
          CAST(sum(f.sales_amount) AS DECIMAL(20,2)) AS revenue
@@ -37,7 +42,7 @@ SELECT order_year, product_line, lines, revenue,
             THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY order_year) AS DOUBLE) END AS share
 FROM by_line"""
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = GOLD_CTES + f""",
+TOP_PRODUCTS_PER_CATEGORY_SQL = _STAR + f""",
 per_product AS (
   SELECT product_key, count(*) AS lines, {_REV0} AS revenue FROM fact_sales
   WHERE product_key IS NOT NULL GROUP BY product_key),
@@ -57,15 +62,15 @@ _LIFETIME = f"""
          CAST(max(order_date) - min(order_date) AS INTEGER) AS active_days
   FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key"""
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = GOLD_CTES + f""",
+TOP_CUSTOMERS_BY_REVENUE_SQL = _STAR + f""",
 life AS ({_LIFETIME}),
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_key ASC) AS INTEGER) AS ranking, * FROM life)
 SELECT r.ranking, r.customer_key, c.customer_id, c.country, r.orders, r.lines, r.revenue
 FROM ranked r LEFT JOIN dim_customers c ON r.customer_key = c.customer_key WHERE r.ranking <= 100"""
 
-CUSTOMER_LIFETIME_SUMMARY_SQL = GOLD_CTES + "\n" + _LIFETIME
+CUSTOMER_LIFETIME_SUMMARY_SQL = _STAR + "\n" + _LIFETIME
 
-CUSTOMER_RFM_SCORES_SQL = GOLD_CTES + f""",
+CUSTOMER_RFM_SCORES_SQL = _STAR + f""",
 life AS ({_LIFETIME}),
 base AS (
   SELECT customer_key, CAST(DATE '2026-01-01' - last_order_date AS INTEGER) AS recency_days,
@@ -78,7 +83,7 @@ scored AS (
   FROM base)
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM scored"""
 
-COHORT_RETENTION_SQL = GOLD_CTES + f""",
+COHORT_RETENTION_SQL = _STAR + f""",
 active AS (SELECT DISTINCT customer_key, {_MONTH_IX} AS ix FROM fact_sales
            WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 firsts AS (SELECT customer_key, min(ix) AS cix FROM active GROUP BY 1),
@@ -89,7 +94,7 @@ SELECT {_label('c.cix')} AS cohort_month, months_since, cohort_size, active_cust
        active_customers / cohort_size AS retention
 FROM counts c JOIN sizes s USING (cix)"""
 
-REPEAT_PURCHASE_RATE_SQL = GOLD_CTES + """,
+REPEAT_PURCHASE_RATE_SQL = _STAR + """,
 pc AS (SELECT customer_key, year(min(order_date)) AS first_year, count(DISTINCT order_number) AS orders
        FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL AND order_number IS NOT NULL
        GROUP BY 1)
@@ -98,14 +103,14 @@ SELECT CAST(first_year AS INTEGER) AS first_year, count(*) AS customers,
        (count(*) FILTER (WHERE orders >= 2)) / count(*) AS repeat_rate
 FROM pc GROUP BY 1"""
 
-SHIPPING_LEAD_TIMES_SQL = GOLD_CTES + """
+SHIPPING_LEAD_TIMES_SQL = _STAR + """
 SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS lines, count(ship_date) AS shipped_lines,
        avg(ship_date - order_date) AS avg_ship_days, CAST(max(ship_date - order_date) AS INTEGER) AS max_ship_days,
        count(*) FILTER (WHERE ship_date < order_date) AS ship_before_order,
        count(*) FILTER (WHERE ship_date > delivery_date) AS late_lines
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1"""
 
-AVG_ORDER_VALUE_BY_MONTH_SQL = GOLD_CTES + """,
+AVG_ORDER_VALUE_BY_MONTH_SQL = _STAR + """,
 o AS (SELECT strftime(order_date, '%Y-%m') AS order_month, order_number, count(*) AS lines,
              sum(coalesce(sales_amount, 0)) AS value
       FROM fact_sales WHERE order_date IS NOT NULL AND order_number IS NOT NULL GROUP BY 1, 2)
@@ -119,13 +124,13 @@ _MONTHLY = f"""
          {_REV0} AS revenue
   FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2"""
 
-RUNNING_REVENUE_YTD_SQL = GOLD_CTES + f""",
+RUNNING_REVENUE_YTD_SQL = _STAR + f""",
 m AS ({_MONTHLY})
 SELECT *, CAST(sum(revenue) OVER (PARTITION BY order_year ORDER BY order_month
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS ytd_revenue
 FROM m"""
 
-REVENUE_MOM_GROWTH_SQL = GOLD_CTES + f""",
+REVENUE_MOM_GROWTH_SQL = _STAR + f""",
 m AS (SELECT order_year * 12 + order_month - 1 AS ix, revenue FROM ({_MONTHLY}))
 SELECT {_label('m.ix')} AS order_month, m.revenue, p.revenue AS prev_month_revenue,
        CASE WHEN p.revenue <> 0 THEN CAST(m.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1 END AS mom_growth,
@@ -133,12 +138,12 @@ SELECT {_label('m.ix')} AS order_month, m.revenue, p.revenue AS prev_month_reven
        CASE WHEN y.revenue <> 0 THEN CAST(m.revenue AS DOUBLE) / CAST(y.revenue AS DOUBLE) - 1 END AS yoy_growth
 FROM m LEFT JOIN m p ON p.ix = m.ix - 1 LEFT JOIN m y ON y.ix = m.ix - 12"""
 
-DEMOGRAPHIC_REVENUE_MIX_SQL = GOLD_CTES + """
+DEMOGRAPHIC_REVENUE_MIX_SQL = _STAR + """
 SELECT c.gender, c.marital_status, count(DISTINCT c.customer_id) AS customers, count(*) AS lines,
        CAST(sum(coalesce(f.sales_amount, 0)) AS DECIMAL(20,2)) AS revenue
 FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2"""
 
-AGE_BAND_REVENUE_SQL = GOLD_CTES + """,
+AGE_BAND_REVENUE_SQL = _STAR + """,
 a AS (
   SELECT f.sales_amount, c.customer_id,
          year(f.order_date) - year(c.birth_date)
@@ -153,7 +158,7 @@ SELECT CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age < 25 THEN 'under
        CAST(sum(coalesce(sales_amount, 0)) AS DECIMAL(20,2)) AS revenue
 FROM a GROUP BY 1"""
 
-SALES_CUBE_SQL = GOLD_CTES + """,
+SALES_CUBE_SQL = _STAR + """,
 r AS (
   SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, c.country, p.category, f.sales_amount
   FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
@@ -162,7 +167,7 @@ SELECT order_year, country, category, CAST(GROUPING(order_year, country, categor
        count(*) AS lines, CAST(sum(coalesce(sales_amount, 0)) AS DECIMAL(20,2)) AS revenue
 FROM r GROUP BY CUBE (order_year, country, category)"""
 
-CUSTOMER_ORDER_GAPS_SQL = GOLD_CTES + """,
+CUSTOMER_ORDER_GAPS_SQL = _STAR + """,
 d AS (SELECT DISTINCT customer_key, order_date FROM fact_sales
       WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 g AS (SELECT customer_key, order_date,
@@ -172,13 +177,13 @@ SELECT customer_key, count(*) AS order_days, CAST(min(gap) AS INTEGER) AS min_ga
        CAST(max(order_date) - min(order_date) AS DOUBLE) / (count(*) - 1) AS avg_gap_days
 FROM g GROUP BY 1 HAVING count(*) >= 2"""
 
-ORDER_SUMMARY_SQL = GOLD_CTES + f"""
+ORDER_SUMMARY_SQL = _STAR + f"""
 SELECT order_number, count(*) AS lines, min(customer_key) AS customer_key,
        count(DISTINCT customer_key) AS customers, min(order_date) AS order_date, max(ship_date) AS last_ship_date,
        CAST(sum(quantity) AS BIGINT) AS quantity, {_REV0} AS order_value
 FROM fact_sales WHERE order_number IS NOT NULL GROUP BY 1"""
 
-REVENUE_CONCENTRATION_SQL = GOLD_CTES + """,
+REVENUE_CONCENTRATION_SQL = _STAR + """,
 t AS (SELECT customer_key, sum(coalesce(sales_amount, 0)) AS revenue FROM fact_sales
       WHERE customer_key IS NOT NULL GROUP BY 1),
 r AS (SELECT revenue, row_number() OVER (ORDER BY revenue DESC, customer_key) AS pos,
@@ -190,7 +195,7 @@ SELECT CAST(p.pct AS INTEGER) AS pct, CAST(ceil(p.pct * r.n / 100) AS BIGINT) AS
          AS revenue_share
 FROM p JOIN r ON r.pos <= ceil(p.pct * r.n / 100) GROUP BY p.pct, r.n"""
 
-NEW_VS_RETURNING_REVENUE_SQL = GOLD_CTES + f""",
+NEW_VS_RETURNING_REVENUE_SQL = _STAR + f""",
 pm AS (SELECT customer_key, {_MONTH_IX} AS ix, sum(coalesce(sales_amount, 0)) AS rev FROM fact_sales
        WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
 fm AS (SELECT customer_key, min(ix) AS fix FROM pm GROUP BY 1)

@@ -73,7 +73,7 @@ def local_path(path: str) -> str | None:
     return None
 
 
-def folder_exists(path: str) -> bool | None:
-    """Whether a local folder exists; None when ``path`` is not on the local file system."""
-    local = local_path(path)
-    return None if local is None else os.path.isdir(local)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # One field, preceded by its separator: runs of plain characters or quoted
 # segments.  Prefixing the line with a separator makes every field, empty ones
-# included, a non-empty match.
-_FIELD = r',((?:[^,"]|"[^"]*")*)'
+# included, a non-empty match.  Possessive repeats keep long lines off the stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+")*+)'
 
 
 def split_delimited_line(line: Column) -> tuple[Column, Column]:

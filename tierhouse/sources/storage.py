@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tierhouse.session import folder_exists
+from tierhouse.session import path_exists
 
 _COMMIT_SCHEMA = StructType(
     [
@@ -47,12 +47,9 @@ class LayerStore:
 
     def _commit_log(self, layer: str) -> DataFrame | None:
         path = self._commits_path(layer)
-        if folder_exists(path) is False:
-            return None
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
-        except Exception:
+        if not path_exists(self.spark, path):
             return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
 
     def current_run(self, layer: str) -> str | None:
         """The newest committed run of ``layer``, or None before the first load."""

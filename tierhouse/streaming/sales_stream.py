@@ -17,6 +17,7 @@ from tierhouse.operators import latest_per_key
 from tierhouse.plans import bronze
 from tierhouse.plans.reports import zero
 from tierhouse.schemas import RAW_SCHEMAS
+from tierhouse.session import path_exists
 
 
 def sales_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,11 +103,10 @@ def weekly_revenue_watermarked(
     counts_dir = f"{target_dir}/weeks"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        try:
+        mark = F.lit(None).cast("date")
+        if path_exists(spark, marks_dir):
             earlier = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch)
             mark = earlier.select(F.max("high_water")).scalar()
-        except Exception:
-            mark = F.lit(None).cast("date")
         watermark = F.date_sub(mark, lateness_days)
         late = F.coalesce(F.col("sls_order_dt") < watermark, F.lit(False))
         weeks = batch.groupBy(F.date_trunc("week", "sls_order_dt").cast("date").alias("week_start")).agg(
