@@ -11,8 +11,8 @@ two documents share can repeat, and only that text is sent to the shards:
 1. Documents are dealt to buckets.  Each bucket sends the hashes of its anchors.
 2. The anchors that occur in two documents or more are sent back.
 3. Each bucket sends the distinct text segments around shared anchors.
-4. Each shard sorts the suffixes of its segments and compares neighbours.  It reports
-   which strings of a bucket's segment occur in a smaller document elsewhere.
+4. Each shard sorts the suffixes of its distinct segments and compares neighbours.  It
+   reports which strings of a bucket's segment occur in a smaller document elsewhere.
 5. Each bucket cuts the marked bytes from its documents.
 
 A passage held by very many documents counts once for each bucket and anchor.
@@ -193,8 +193,8 @@ def _send_segments(shards: int):
                     if b > a:
                         own = one[turn[a:b]]
                         bounds = zip(first[own].tolist(), (last[own] + WIDTH).tolist(), strict=True)
-                        rows.append((s, bucket, *_binary(content[own], smallest[turn[a:b]], (last[own] + WIDTH - first[own]).astype(np.uint8)), b"".join(view[x:y] for x, y in bounds)))
-        names = ("content", "keys", "lengths", "text")
+                        rows.append((s, bucket, *_binary(content[own], anchor[own], smallest[turn[a:b]], (last[own] + WIDTH - first[own]).astype(np.uint8)), b"".join(view[x:y] for x, y in bounds)))
+        names = ("content", "anchors", "keys", "lengths", "text")
         return _table(rows, ("_shard", pa.int32()), ("_bucket", pa.int32()), *[(n, pa.binary()) for n in names])
 
     return send
@@ -214,24 +214,32 @@ def _compare(table: pa.Table) -> pa.Table:
     which = np.empty(len(order), np.int64)
     which[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
 
-    begins = np.cumsum(lengths) - lengths
-    sizes = lengths[one]
-    bounds = np.append(0, np.cumsum(sizes))
-    distinct = text[np.repeat(begins[one] - bounds[:-1], sizes) + np.arange(bounds[-1])]
-    ranked = suffix_array(distinct, WIDTH)
-    owner = np.repeat(np.arange(len(one)), sizes)
-    ranked = ranked[ranked + WIDTH <= bounds[owner[ranked] + 1]]
-    new = np.append(True, ~same_prefix(distinct, ranked[1:], ranked[:-1], WIDTH))
-    heads = np.flatnonzero(new)
-    least = np.empty(len(distinct), np.int64)  # smallest key that holds the string starting here
-    least[ranked] = np.repeat(np.minimum.reduceat(smallest[owner[ranked]], heads), np.diff(heads, append=len(ranked)))
+    # A string has one anchor, so a segment can only share strings with others of its anchor.
+    anchor = _numbers(table, "anchors")[one]
+    turn, firsts = _groups(anchor)
+    alike = np.diff(firsts, append=len(turn))
+    sort = np.sort(turn[np.repeat(alike > 1, alike)])
+    marks = np.where(smallest[which] < keys, ~np.uint64(0), np.uint64(0))
+    if len(sort):
+        picked = one[sort]
+        sizes = lengths[picked]
+        bounds = np.append(0, np.cumsum(sizes))
+        begins = np.cumsum(lengths) - lengths
+        distinct = text[np.repeat(begins[picked] - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        ranked = suffix_array(distinct, WIDTH)
+        owner = np.repeat(np.arange(len(picked), dtype=np.int32), sizes)
+        ranked = ranked[ranked + WIDTH <= bounds[1:][owner[ranked]]]
+        held = smallest[sort][owner[ranked]]
+        heads = np.flatnonzero(np.append(True, ~same_prefix(distinct, ranked[1:], ranked[:-1], WIDTH)))
+        least = np.repeat(np.minimum.reduceat(held, heads), np.diff(heads, append=len(ranked)))
+        earlier = ranked[least < held]  # strings that a smaller document holds in another segment
+        bits = np.zeros(len(picked), np.uint64)
+        np.bitwise_or.at(bits, owner[earlier], np.uint64(1) << (earlier - bounds[owner[earlier]]).astype(np.uint64))
+        found = np.zeros(len(one), np.uint64)
+        found[sort] = bits
+        marks |= found[which]
 
     rows = []
-    starts = lengths - WIDTH + 1
-    seg = np.repeat(np.arange(len(which)), starts)
-    shift = np.arange(len(seg)) - np.repeat(np.cumsum(starts) - starts, starts)
-    earlier = least[bounds[which[seg]] + shift] < keys[seg]
-    marks = np.bitwise_or.reduceat(np.where(earlier, np.uint64(1) << shift.astype(np.uint64), np.uint64(0)), np.cumsum(starts) - starts)
     ends = np.cumsum(parts)
     for number, end, count in zip(table["_bucket"].to_pylist(), ends.tolist(), parts, strict=True):
         own = np.arange(end - count, end)
@@ -308,7 +316,7 @@ def remove_repeats(
     nothing = [F.lit(b"").alias(x) for x in ("anchors", "content", "marks")]
     shared = shared.union(copies.select("_bucket", "copy", *nothing))
     sent = dealt.groupBy("_bucket").cogroup(shared.groupBy("_bucket")).applyInArrow(
-        _send_segments(shards), "_shard int, _bucket int, content binary, keys binary, lengths binary, text binary"
+        _send_segments(shards), "_shard int, _bucket int, content binary, anchors binary, keys binary, lengths binary, text binary"
     )
     replies = shared.union(sent.groupBy("_shard").applyInArrow(_compare, _REPLY_SCHEMA))
     schema = StructType([dealt.schema["_rest"], *StructType.fromDDL("n_bytes bigint, starts array<int>, ends array<int>, kept binary")])
