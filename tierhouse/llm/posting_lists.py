@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Wanted size of a posting list, and the most lists made; lists grow beyond that.
-LIST_ROWS = 256
+#: Posting lists for each unit of the square root of the number of vectors, which balances
+#: the search for lists with the search in them, and the most lists made.
+LISTS_PER_ROOT = 0.5
 MOST_LISTS = 16_384
 #: Sampled vectors for each list, from which centroids and sizes are learned.
-SAMPLE_PER_LIST = 16
+SAMPLE_PER_LIST = 32
 #: Queries answered exactly to set the search ratio, and the share of neighbours to reach.
 TRIAL_QUERIES = 128
 RECALL = 0.97
@@ -211,7 +212,7 @@ def build_index(vectors: DataFrame, queries: DataFrame, k: int) -> ListIndex | N
     asked = queries.count()
     if not count or not asked:
         return None
-    lists = max(1, min(count // LIST_ROWS, MOST_LISTS))
+    lists = max(1, min(int(LISTS_PER_ROOT * count**0.5), MOST_LISTS))
 
     def some(df: DataFrame, rows: int, of: int, salt: str) -> list:
         share = (F.xxhash64("id", F.lit(salt)) / F.lit(float(1 << 63)) + 1) / 2
