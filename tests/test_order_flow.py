@@ -1,10 +1,11 @@
 """Returns, backlog, churn and the flat sales table, on rows made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from tierhouse.jobs import loads, reports
 from tierhouse.plans import baskets, order_flow, quality
+from tierhouse.schemas import RAW_SCHEMAS
 
 SALES = "sls_cust_key string, sls_prd_key string, sls_order_dt date, sls_ship_dt date, sls_quantity int, sls_amount decimal(10,2)"
 
@@ -63,9 +64,45 @@ def test_distinct_customers_are_exact_in_small_months(spark):
 
 
 def test_profile_lists_the_columns_of_empty_tables(spark):
-    from tierhouse.schemas import RAW_SCHEMAS
-
     raw = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
     rows = quality.source_column_profile(raw).collect()
     assert {r.table_name for r in rows} == set(quality._PROFILED_TABLES)
     assert all((r.row_count, r.distinct_count, r.max_length) == (0, 0, None) for r in rows)
+
+
+def _raw(spark, table, *rows):
+    """Raw rows of the given fields; all others are NULL."""
+    schema = RAW_SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+
+def test_freshness_leaves_out_what_came_after_the_given_time(spark):
+    at = datetime(2025, 3, 10, 12)
+    files = spark.createDataFrame(
+        [(1, "sales_details", datetime(2025, 3, 9, 12, 30)), (2, "sales_details", datetime(2025, 3, 9, 12, 30)),
+         (3, "sales_details", datetime(2025, 3, 10, 13)), (4, "px_cat_g1v2", datetime(2025, 4, 1))],
+        "file_id bigint, entity string, delivered_at timestamp_ntz",
+    )
+    days = [(1, "20250301"), (3, "20250309"), (99, "20250305"), (None, "20250304"), (1, "20250311"), (2, "20250230")]
+    current = _raw(spark, "sales_details_raw", *[{"file_id": f, "sls_order_dt": d} for f, d in days])
+    got = {r[0]: tuple(r)[1:] for r in order_flow.sales_data_freshness(files, current, _raw(spark, "sales_details_legacy"), at).collect()}
+    nothing = (None,) * 5
+    assert got == {
+        "sales_details": (_day(5), 5, 2, datetime(2025, 3, 9, 12, 30), 23), "sales_legacy": nothing, "px_cat_g1v2": nothing,
+    }
+
+
+def test_overstated_revenue_splits_into_copies_and_fan_out(spark):
+    line = {"sls_ord_num": "SO1", "sls_order_dt": "20250301", "sls_sales": "10"}
+    raw = _raw(spark, "sales_details_raw", {**line, "file_id": 1}, {**line, "file_id": 2}, {**line, "sls_ord_num": "SO1 "}, {"sls_sales": "-4"}, {})
+    fact = spark.createDataFrame([(_day(1), Decimal(10))] * 5 + [(None, Decimal(-4)), (None, None)], "order_date date, sales_amount decimal(10,2)")
+    got = {r[0]: tuple(map(int, r[1:])) for r in order_flow.revenue_overstatement_by_month(fact, raw).collect()}
+    assert got == {"2025-03": (50, 20, 10, 20), None: (-4, 0, 0, -4)}
+
+
+def test_reports_agree_between_extracts_and_the_published_layer(spark, tiny_dir, tmp_path):
+    store = str(tmp_path / "wh")
+    loads.gold_publish(spark, tiny_dir, warehouse_dir=store)
+    for report in (reports.revenue_by_month, reports.revenue_by_country_year):
+        stored = report(spark, "/no/extracts/needed", warehouse_dir=store)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, report(spark, tiny_dir).collect()))

@@ -187,3 +187,9 @@ def product_return_candidates(spark: SparkSession, source_dir: str) -> DataFrame
 def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines not yet shipped at the end of each day."""
     return order_flow.daily_order_backlog(Warehouse(spark, source_dir).bronze_sales_details)
+
+
+def sales_data_freshness(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Age of the latest file and order date of each source."""
+    wh = Warehouse(spark, source_dir)
+    return order_flow.sales_data_freshness(wh.manifest, wh.raw("sales_details_raw"), wh.raw("sales_details_legacy"), as_of)

@@ -97,13 +97,13 @@ def prd_info(raw: DataFrame, max_errors: int = TYPED_LOAD_MAX_ERRORS) -> DataFra
     return guard_error_budget(typed, F.col("_error"), max_errors, "crm_prod_info").drop("_error")
 
 
-def sales_details(raw: DataFrame) -> DataFrame:
-    """Current-layout order lines: nine text fields to eight typed columns.
+def sales_details(raw: DataFrame, *keep: str) -> DataFrame:
+    """Current-layout order lines: nine text fields to eight typed columns, then those to keep.
 
     The amount is the line amount, or the unit price when the amount does not
     convert (the source's fallback, kept as it is).
     """
-    return raw.select(*_sales_details_columns())
+    return raw.select(*_sales_details_columns(), *keep)
 
 
 def _sales_details_columns() -> list[Column]:
@@ -182,6 +182,15 @@ def _field(i: int) -> Column:
     return F.nullif(unquote(F.col("_fields")[i]), F.lit(""))
 
 
+def _bind(df: DataFrame, **columns: Column) -> DataFrame:
+    """Only these columns, computed once for each row.
+
+    A plain projection is merged into later ones, which then repeat its expressions wherever
+    they use a column; with long expressions the code gets too large to compile.
+    """
+    return df.select(F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def cust_az12(lines: DataFrame, max_malformed: int = CUST_AZ12_MAX_MALFORMED) -> DataFrame:
     """Typed ERP customers from raw lines: trimmed id and gender, repaired birth date.
 
@@ -190,10 +199,10 @@ def cust_az12(lines: DataFrame, max_malformed: int = CUST_AZ12_MAX_MALFORMED) ->
     """
     parsed = cust_az12_fields(lines)
     guarded = guard_error_budget(parsed, ~_well_formed(F.col("field_count")), max_malformed, "erp_cust_az12")
-    return guarded.select(
-        trim_spaces(_field(0)).alias("cid"),
-        birth_date_from_text(_field(1)).alias("bdate"),
-        trim_spaces(_field(2)).alias("gen"),
+    split = _bind(guarded, _fields=F.col("_fields"))
+    parts = _bind(split, cid=_field(0), bdate=_field(1), gen=_field(2))
+    return parts.select(
+        trim_spaces("cid").alias("cid"), birth_date_from_text("bdate").alias("bdate"), trim_spaces("gen").alias("gen")
     )
 
 

@@ -1,12 +1,14 @@
-"""Reports on order lines that need no master data: returns, backlog and churn."""
+"""Reports on order lines: returns, backlog, churn, freshness and overstated revenue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions import parse_compact_date, parse_day_first_date
+from tierhouse.plans import bronze
 from tierhouse.plans.reports import zero
-from tierhouse.plans.silver import as_of_date
+from tierhouse.plans.silver import as_of_date, as_of_timestamp
 
 
 def customer_churn_flags(sales: DataFrame, as_of) -> DataFrame:
@@ -69,3 +71,67 @@ def daily_order_backlog(sales: DataFrame) -> DataFrame:
         F.sum(ordered - shipped).over(so_far).alias("open_lines"),
         F.sum(F.coalesce("amount", zero())).over(so_far).cast("decimal(20,2)").alias("open_amount"),
     )
+
+
+def sales_data_freshness(manifest: DataFrame, current: DataFrame, legacy: DataFrame, as_of) -> DataFrame:
+    """Age of each source's latest file and, for the two sales layouts, latest order date.
+
+    Files delivered after ``as_of`` are left out with their lines, and so are later order
+    dates.  Lines of files that the manifest lacks count.
+    """
+    now, today = as_of_timestamp(as_of), as_of_date(as_of)
+    files = manifest.withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    newest = F.max(F.when(F.col("delivered_at") <= now, F.struct("delivered_at", "file_id")))
+    delivered = files.groupBy("entity").agg(newest.alias("file"))
+
+    def dates(raw: DataFrame, entity: str, order_date: Column) -> DataFrame:
+        known = raw.select("file_id", order_date.alias("day")).where(F.col("day") <= today)
+        return known.groupBy("file_id").agg(F.max("day").alias("day")).withColumn("entity", F.lit(entity))
+
+    ordered = dates(current, "sales_details", parse_compact_date("sls_order_dt")).unionByName(
+        dates(legacy, "sales_legacy", parse_day_first_date("sls_order_dt"))
+    )
+    latest = ordered.join(files.where(F.col("delivered_at") > now), "file_id", "left_anti").groupBy("entity").agg(
+        F.max("day").alias("latest_order_date")
+    )
+    always = manifest.sparkSession.createDataFrame([("sales_details",), ("sales_legacy",)], "entity string")
+    entities = manifest.select("entity").unionByName(always).distinct()
+    age = now - F.col("file.delivered_at")
+    hours = F.extract(F.lit("DAY"), age) * 24 + F.extract(F.lit("HOUR"), age)
+    return entities.join(delivered, "entity", "left").join(latest, "entity", "left").select(
+        "entity",
+        "latest_order_date",
+        F.date_diff(today, F.col("latest_order_date")).alias("order_age_days"),
+        F.col("file.file_id").alias("latest_file_id"),
+        F.col("file.delivered_at").alias("latest_delivered_at"),
+        hours.cast("bigint").alias("delivery_age_hours"),
+    )
+
+
+def revenue_overstatement_by_month(fact: DataFrame, raw: DataFrame) -> DataFrame:
+    """Split each month's fact revenue into net, repeated and fanned-out revenue.
+
+    Lines equal in all their text fields count once in net revenue; further copies are
+    repeated revenue.  What lookups with several matches add is fan-out revenue.
+    """
+    fields = [c for c in raw.columns if c != "file_id"]
+    lines = raw.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
+    once = bronze.sales_details(lines, "copies")
+    amount = F.coalesce("sls_amount", zero())
+    nothing = zero().cast("decimal(20,2)")
+    stored = once.select(
+        F.date_format("sls_order_dt", "yyyy-MM").alias("order_month"),
+        nothing.alias("reported"),
+        (amount * F.col("copies")).cast("decimal(20,2)").alias("stored"),
+        amount.cast("decimal(20,2)").alias("net"),
+    )
+    reported = F.coalesce("sales_amount", zero()).cast("decimal(20,2)").alias("reported")
+    facts = fact.select(F.date_format("order_date", "yyyy-MM").alias("order_month"), reported, nothing.alias("stored"), nothing.alias("net"))
+    sums = facts.unionByName(stored).groupBy("order_month").agg(*[F.sum(c).alias(c) for c in ("reported", "stored", "net")])
+    return sums.select(
+        "order_month",
+        F.col("reported").cast("decimal(20,2)").alias("reported_revenue"),
+        (F.col("reported") - F.col("stored")).cast("decimal(20,2)").alias("fanout_revenue"),
+        (F.col("stored") - F.col("net")).cast("decimal(20,2)").alias("repeated_revenue"),
+        F.col("net").cast("decimal(20,2)").alias("net_revenue"),
+    )

@@ -8,6 +8,7 @@ what keeps the fact's keys consistent with the published dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import cached_property
 
@@ -16,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse import DEFAULT_AS_OF, DEFAULT_SUFFIX_WIDTH
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.sources import read_extract, read_manifest
+from tierhouse.sources.storage import LayerStore
 
 
 class Warehouse:
-    """Bronze, Silver and Gold DataFrames over the raw extracts in ``source_dir``."""
+    """Bronze, Silver and Gold DataFrames over the raw extracts in ``source_dir``.
+
+    ``read`` gets a raw table by session, folder and name.
+    """
 
     def __init__(
         self,
@@ -27,15 +32,17 @@ class Warehouse:
         source_dir: str,
         as_of: datetime | date | str = DEFAULT_AS_OF,
         suffix_width: int = DEFAULT_SUFFIX_WIDTH,
+        read: Callable[[SparkSession, str, str], DataFrame] = read_extract,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.suffix_width = suffix_width
+        self.read = read
 
     def raw(self, name: str) -> DataFrame:
         """Raw extract table ``name``."""
-        return read_extract(self.spark, self.source_dir, name)
+        return self.read(self.spark, self.source_dir, name)
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -142,3 +149,12 @@ class Warehouse:
         return gold.fact_sales(
             self.silver_sales_details, self.dimension_products, self.dim_customers, self.suffix_width
         )
+
+
+class PublishedGold:
+    """The star schema as last published to a stored warehouse."""
+
+    def __init__(self, store: LayerStore):
+        self.dim_customers = store.read("gold", "dim_customers")
+        self.dimension_products = store.read("gold", "dimension_products")
+        self.fact_sales = store.read("gold", "fact_sales")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tierhouse.schemas import ENTITY_TABLES, RAW_SCHEMAS
+
 _CORRUPT = "_corrupt_record"
 
 #: Error rows a load tolerates unless told otherwise.
@@ -66,3 +68,32 @@ def load_staged(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     """Load every field as text, so bad values can become NULL later without losing rows."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return load_tolerant(spark, path, schema)
+
+
+def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Raw extract table ``name`` from the CSV files in ``<folder>/<entity>/``, without file ids.
+
+    Each file has a header row, and rows must end in CRLF: naming it keeps line breaks inside
+    fields as they are.  Fields with a comma, quote or line break stand in double
+    quotes, with inner quotes doubled; an empty field is NULL.  A row with a wrong number of
+    fields fails the load.  Since fields may hold line breaks, one task reads each file:
+    large deliveries should come as several files.
+    """
+    entity = next(e for e, table in ENTITY_TABLES.items() if table == name)
+    path = f"{folder.rstrip('/')}/{entity}"
+    no_file = F.lit(None).cast("bigint").alias("file_id")
+    if name == "cust_az12_lines":
+        return _data_lines(spark, path).select(no_file, F.lit(2).cast("bigint").alias("line_no"), "line")
+    schema = StructType([f for f in RAW_SCHEMAS[name].fields if f.name != "file_id"])
+    rows = spark.read.schema(schema).csv(path, header=True, multiLine=True, lineSep="\r\n", escape='"', mode="FAILFAST")
+    return rows.select(*schema.names, no_file)
+
+
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of text files but each file's header, unparsed.
+
+    The CSV reader skips headers, but blank lines too; these are read as text.
+    """
+    lines = spark.read.schema("line string").csv(path, header=True, sep="\u0001", quote="")
+    blank = spark.read.text(path).where(F.trim("value") == "").select(F.col("value").alias("line"))
+    return lines.select("line").unionByName(blank)
