@@ -92,6 +92,13 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_only_the_copy_goes_among_rows_that_share_a_key(spark):
+    first, *others = ("".join(random.Random(i).choices("abcdefgh ", k=90)) for i in range(5))
+    rows = [(1, first), (None, first), (None, others[0]), (None, others[1]), (7, first), (7, others[2]), (7, others[3])]
+    cut = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(bytes(r.kept).decode() for r in cut) == sorted(["", "", first, *others])
+
+
 def test_packing_fills_bins_without_conflicts(spark):
     rng = random.Random(8)
     rows = [(i, "x" * rng.choice([0, 5, 40, 90, 100, 250]), None, rng.choice(["a", "a", "b", None]), 0) for i in range(400)] + [(400, None, None, None, 0)]

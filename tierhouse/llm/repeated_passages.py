@@ -87,7 +87,7 @@ def _documents(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarr
     data = texts.buffers()[2]
     text = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data and offsets[-1] > offsets[0] else np.empty(0, np.uint8)
     keys = table["_key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
-    copies = np.isin(keys, replies["copy"].drop_null().to_numpy())
+    copies = np.isin(table["_mark"].to_numpy(), replies["copy"].drop_null().to_numpy())
     return text, offsets - offsets[0], keys, copies
 
 
@@ -167,7 +167,7 @@ def _common(table: pa.Table) -> pa.Table:
     return _table(rows, *_REPLY)
 
 
-#: What is sent back to a bucket: the key of a copy, shared anchors, or marked segments.
+#: What is sent back to a bucket: the mark (key and text) of a copy, shared anchors, or marked segments.
 _REPLY = (("_bucket", pa.int32()), ("copy", pa.int64()), ("anchors", pa.binary()), ("content", pa.binary()), ("marks", pa.binary()))
 _REPLY_SCHEMA = "_bucket int, copy bigint, anchors binary, content binary, marks binary"
 
@@ -299,15 +299,16 @@ def remove_repeats(
     """
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_bytes", "starts", "ends", "kept")]
     whole = docs.select(F.struct(*rest).alias("_rest"), F.col(key).cast("bigint").alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
+    whole = whole.withColumn("_mark", F.xxhash64(F.coalesce("_key", F.lit(_NO_KEY)), "_text"))
     size = whole.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     buckets, shards = int(size // bucket_bytes) + 1, int(size // array_bytes) + 1
     place = F.xxhash64(F.lit("bucket"), "_key", F.octet_length("_text"))
     dealt = whole.withColumn("_bucket", F.pmod(place, F.lit(buckets)).cast("int"))
 
     digest = F.struct(F.xxhash64("_text"), F.xxhash64(F.lit("again"), "_text")).alias("digest")
-    texts = dealt.select(F.col("_bucket").alias("home"), F.coalesce("_key", F.lit(_NO_KEY)).alias("copy"), digest)
-    firsts = texts.groupBy("digest").agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last")
-    copies = texts.join(firsts.select("digest", "first"), "digest").where("copy > first").select(F.col("home").alias("_bucket"), "copy")
+    texts = dealt.select(F.col("_bucket").alias("home"), F.coalesce("_key", F.lit(_NO_KEY)).alias("held"), F.col("_mark").alias("copy"), digest)
+    firsts = texts.groupBy("digest").agg(F.min("held").alias("first"), F.max("held").alias("last")).where("first < last")
+    copies = texts.join(firsts.select("digest", "first"), "digest").where("held > first").select(F.col("home").alias("_bucket"), "copy")
 
     anchors = dealt.groupBy("_bucket").cogroup(copies.groupBy("_bucket")).applyInArrow(
         _anchors(buckets), "_shard int, _bucket int, anchors binary"
