@@ -3,7 +3,9 @@
 Texts are read as lower-case words without punctuation and compared by five-word
 shingles.  For every template, windows as long as the template slide over the text with
 an overlap of at least seven eighths.  A window retrieves the templates with which it
-shares a band of MinHash values; those whose shingles it contains to 0.8 or more are kept.
+shares a band of MinHash values.  Since a notice may begin between two windows, the text is
+then compared over the window and one step on both sides; templates whose shingles it
+contains to 0.8 or more are kept.
 
 At the lowest accepted overlap (containment 0.8, window off by half a step) the Jaccard
 similarity is above 0.55.  With ``BANDS`` bands of ``ROWS`` values a template is then
@@ -13,6 +15,7 @@ cannot share a MinHash value with it, so only windows around known shingles are
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import islice
 
@@ -72,6 +75,22 @@ def _shingles(words: list[bytes]) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, max(len(words) - SHINGLE_WORDS + 1, 0))
 
 
+def _shortest_cover(shingles: np.ndarray, own: np.ndarray) -> tuple[int, int]:
+    """First and last place of the shortest run with all those of ``own`` that occur."""
+    places = np.flatnonzero(np.isin(shingles, own)).tolist()
+    values = shingles[places].tolist()
+    wanted, held, left = len(set(values)), Counter(), 0
+    best = (places[0], places[-1])
+    for place, value in zip(places, values, strict=True):
+        held[value] += 1
+        while held[values[left]] > 1:
+            held[values[left]] -= 1
+            left += 1
+        if len(held) == wanted and place - places[left] < best[1] - best[0]:
+            best = (places[left], place)
+    return best
+
+
 class LicenceIndex:
     """Banded MinHash index of licence templates."""
 
@@ -101,7 +120,8 @@ class LicenceIndex:
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, first word, number of words and containment of every notice found.
 
-        Of overlapping windows with the same licence the best is kept, the first among equals.
+        A notice reaches from its first known shingle to its last.  Of overlapping notices of
+        the same licence the best is kept, the first among equals.
         """
         words = words_of(text or "")
         shingles = _shingles(words)
@@ -109,7 +129,7 @@ class LicenceIndex:
             return []
         place = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
         near = np.flatnonzero(self._known[place] == shingles)
-        found = []
+        found = set()
         for size in self._sizes if len(near) else []:
             step = max(1, size // 8)
             last = max(len(shingles) - size, 0)
@@ -117,12 +137,15 @@ class LicenceIndex:
             starts = {s for a, b in {*zip(first.tolist(), stop.tolist(), strict=True)} for s in range(a, b + 1)}
             for start in sorted({min(s * step, last) for s in starts}):
                 window = np.unique(shingles[start : start + size])
+                begin = max(start - step, 0)
+                around = shingles[begin : start + size + step]
                 retrieved = {n for band, value in enumerate(self._signature(window)) for n in self._bands.get((size, band, value), ())}
                 for number in retrieved:
                     licence, own, _ = self._templates[number]
-                    share = float(np.isin(own, window, assume_unique=True).mean())
+                    share = float(np.isin(own, around).mean())
                     if share >= LEAST_CONTAINMENT:
-                        found.append((-share, start, licence, min(size, len(shingles)) + SHINGLE_WORDS - 1))
+                        first, last = _shortest_cover(around, own)
+                        found.add((-share, begin + first, licence, last - first + SHINGLE_WORDS))
         kept: list[tuple[str, int, int, float]] = []
         for share, start, licence, count in sorted(found):
             if all(k[0] != licence or start + count <= k[1] or k[1] + k[2] <= start for k in kept):
