@@ -29,36 +29,121 @@ SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
 BANDS, ROWS = 28, 2
 
-#: Notices that put a text under a licence, by licence identifier.
+_GRANT = "under the terms of the GNU {} as published by the Free Software Foundation"
+_REDISTRIBUTION = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list "
+    "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "associated documentation files (the \"Software\"), to deal in the Software without restriction"
+)
+
+
+def _gnu(name: str, version: str, title: str) -> tuple[str, ...]:
+    """Notices of a GNU licence, and the title of its full text."""
+    grant = _GRANT.format(name)
+    return (
+        f"licensed under the GNU {name}, version {version}",
+        f"licensed under the GNU {name} v{version}",
+        f"{grant}, either version {version} of the License, or (at your option) any later version",
+        f"{grant}, version {version} of the License",
+        f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
+        f"GNU {name} Version {version}, {title} Free Software Foundation, Inc.",
+    )
+
+
+def _creative_commons(code: str, name: str) -> tuple[str, ...]:
+    """Notices of a Creative Commons 4.0 licence, and the opening of its full text."""
+    return (
+        f"Licensed under CC {code} 4.0",
+        f"licensed under a Creative Commons {name} 4.0 International License",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+        f"conditions of this Creative Commons {name} 4.0 International Public License",
+    )
+
+
+#: Notices that put a text under a licence, by licence identifier.  Short licences are also
+#: given in full, long ones by the title or opening of their full text.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ),
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        _MIT_GRANT,
+        f"{_MIT_GRANT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to "
+        "do so, subject to the following conditions: The above copyright notice and this permission notice shall be "
+        "included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT "
+        "WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE "
+        "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version",
+    "ISC": (
+        "Released under the ISC License",
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "licensed under a Creative Commons Attribution 4.0 International License",
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989 Copyright (C) 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991 Copyright (C) 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007 Copyright (C) 2007"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License",
+        f"{_REDISTRIBUTION}: {_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
     ),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        "Licensed under the BSD 3-Clause License",
+        _REDISTRIBUTION,
+        f"{_REDISTRIBUTION}: {_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    ),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", "Licensed under CC0 1.0 Universal"),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+        "use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Mozilla Public License Version 1.1 1. Definitions",
+    ),
+    "MPL-2.0": (
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+        "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\"",
     ),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
 }
 
 #: Lower-cases ASCII letters and turns ASCII punctuation into spaces.
@@ -120,8 +205,8 @@ class LicenceIndex:
     def scan(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """Licence, first word, number of words and containment of every notice found.
 
-        A notice reaches from its first known shingle to its last.  Of overlapping notices of
-        the same licence the best is kept, the first among equals.
+        A notice reaches from its first known shingle to its last.  Of overlapping notices only
+        the best is kept: the one with most shingles found, less those missing.
         """
         words = words_of(text or "")
         shingles = _shingles(words)
@@ -145,11 +230,11 @@ class LicenceIndex:
                     share = float(np.isin(own, around).mean())
                     if share >= LEAST_CONTAINMENT:
                         first, last = _shortest_cover(around, own)
-                        found.add((-share, begin + first, licence, last - first + SHINGLE_WORDS))
+                        found.add((round(len(own) * (1 - 2 * share)), begin + first, licence, last - first + SHINGLE_WORDS, share))
         kept: list[tuple[str, int, int, float]] = []
-        for share, start, licence, count in sorted(found):
-            if all(k[0] != licence or start + count <= k[1] or k[1] + k[2] <= start for k in kept):
-                kept.append((licence, start, count, -share))
+        for _, start, licence, count, share in sorted(found):
+            if all(start + count <= k[1] or k[1] + k[2] <= start for k in kept):
+                kept.append((licence, start, count, share))
         return sorted(kept, key=lambda k: (k[1], k[0]))
 
 
