@@ -32,10 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows that share an id stay together."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """Keep one document of each group, the one with the smallest id; null ids come last.
+
+    Rows are told apart by id and text.  Of rows that agree in both, any one stays.
+    """
+    digests = [F.xxhash64(F.lit(part), "text") for part in ("first", "second")]
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), *[d.alias(f"digest_{i}") for i, d in enumerate(digests)])
+    named = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(named.select("_row", "text"), key="_row", words=3, max_bits=3)
+    chosen = groups.select(F.col("component_id").alias("_row")).distinct()
+    return named.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

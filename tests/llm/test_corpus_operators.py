@@ -168,6 +168,17 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert posting_lists.nearest_neighbours(df.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
+    words = [f"word{i}" for i in range(300)]
+    text, near = " ".join(words), " ".join([*words[:150], "new", *words[151:]])
+    other, third = (" ".join(f"{w}{i}" for i in range(200)) for w in ("other", "third"))
+    rows = [(4, near), (3, text), (3, text), (3, near), (None, text), (None, other), (None, other), (None, third), (3, third)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert len(kept) == 3
+    assert {(r.doc_id, r.text) for r in kept} - {(3, text), (3, near)} == {(None, other), (3, third)}
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(200)
     odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "en", None, 0), (None, "the and of that", None, "s", 1)], DOCS)
