@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tierhouse.llm import graph, hash_tree, packing, posting_lists, repeated_passages, simhash
+from tierhouse.llm import graph, hash_tree, jobs, packing, posting_lists, repeated_passages, simhash
 from tierhouse.llm.suffix_array import suffix_array
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -118,6 +118,18 @@ def test_packing_fills_bins_without_conflicts(spark):
         assert len(sources) == len(set(sources)) and sum(r.doc_id % 7 == 0 for r in held) <= 1
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"word{i}" for i in range(300)]
+    near = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in (150, 299)]
+    rows = [(i, t, "en", f"s{i}", 0) for i, t in enumerate([" ".join(words), *near, "another text"])]
+    docs = spark.createDataFrame([*rows, (None, near[0], "en", None, 0)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    groups = {r.component_id for r in simhash.near_duplicates(docs.where("doc_id < 3")).collect()}
+    bins = {r.doc_id: r.bin_id for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert groups == {0} and len(bins) == 5
+    assert len({bins[i] for i in (0, 1, 2, None)}) == 4
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([60, 50, 40, 40], [1, 2, 1, 4], 100) == [(0, 0), (1, 0), (1, 50), (0, 60)]
 

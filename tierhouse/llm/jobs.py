@@ -165,9 +165,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences, with at most one text of a source or of equal texts in each."""
-    docs = _table(spark, folder, "documents")
-    return packing.pack(docs, F.length("text"), SEQUENCE_CHARS, cluster=F.xxhash64("text"))
+    """Pack all documents into sequences, with at most one text of a source or of near-duplicates in each."""
+    row = F.struct("doc_id", F.length("text").alias("n_chars"), "source")
+    docs = _table(spark, folder, "documents").select(row.alias("row"), "text")
+    groups = simhash.near_duplicates(docs, key="row", words=3, max_bits=3)
+    return packing.pack(groups.select("row.*", "component_id"), F.col("n_chars"), SEQUENCE_CHARS, cluster=F.xxhash64("component_id"))
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
