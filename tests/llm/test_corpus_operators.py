@@ -99,6 +99,23 @@ def test_only_the_copy_goes_among_rows_that_share_a_key(spark):
     assert sorted(bytes(r.kept).decode() for r in cut) == sorted(["", "", first, *others])
 
 
+def test_a_common_phrase_does_not_fill_one_array(spark, monkeypatch):
+    rng = random.Random(12)
+    phrase = "a phrase that very many documents hold"
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=60)) + phrase + "".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(400)]
+    texts.append("new" + texts[5][40:120])
+    compare = repeated_passages._compare
+
+    def bounded(table):
+        assert sum(map(len, table["text"].to_pylist())) < 16_000
+        return compare(table)
+
+    monkeypatch.setattr(repeated_passages, "_compare", bounded)
+    cut = repeated_passages.remove_repeats(_docs(spark, *texts), bucket_bytes=20_000, array_bytes=8_000).collect()
+    kept = {r.doc_id: bytes(r.kept).decode() for r in cut}
+    assert kept == dict(enumerate(texts[:-1])) | {400: "new"}
+
+
 def test_packing_fills_bins_without_conflicts(spark):
     rng = random.Random(8)
     rows = [(i, "x" * rng.choice([0, 5, 40, 90, 100, 250]), None, rng.choice(["a", "a", "b", None]), 0) for i in range(400)] + [(400, None, None, None, 0)]

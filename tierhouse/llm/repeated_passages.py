@@ -15,7 +15,9 @@ two documents share can repeat, and only that text is sent to the shards:
    reports which strings of a bucket's segment occur in a smaller document elsewhere.
 5. Each bucket cuts the marked bytes from its documents.
 
-A passage held by very many documents counts once for each bucket and anchor.
+A passage held by very many documents counts once for each bucket and anchor.  A short
+phrase with different text around it gives one segment for each document instead.  Such
+crowded anchors are split: each string is a segment of its own, dealt by its own hash.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from tierhouse.llm.suffix_array import same_prefix, suffix_array
 #: Length in bytes of the strings that must not repeat.
 WIDTH = 50
 ANCHOR = 16
+#: Bytes of the longest segment: all strings that can hold the same anchor.
+LONGEST = 2 * WIDTH - ANCHOR
 #: Bytes of text in one bucket, and of segments in one suffix array (unless one is longer).
 BUCKET_BYTES = 12_000_000
 ARRAY_BYTES = 4_000_000
@@ -109,8 +113,19 @@ def _own_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray) ->
     return first[own], last[own], anchor[own], doc[own]
 
 
-def _shared_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray, shared: np.ndarray) -> tuple:
-    """The segments at shared anchors, with a hash of each segment's bytes."""
+def _contents(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each segment's bytes."""
+    view = memoryview(text.tobytes())
+    bounds = zip(first.tolist(), (last + WIDTH).tolist(), strict=True)
+    return np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in bounds), np.uint64, len(first))
+
+
+def _shared_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray, replies: pa.Table) -> tuple:
+    """The segments at shared anchors, with a hash of each segment's bytes.
+
+    Those at crowded anchors are split into single strings, which have their hash as anchor.
+    """
+    shared, crowded = np.sort(_numbers(replies, "anchors")), _numbers(replies, "crowded")
     first, last, anchor, doc = _own_segments(text, offsets, copies)
     if len(shared):
         place = np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)
@@ -118,10 +133,15 @@ def _shared_segments(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
     else:
         near = np.empty(0, np.int64)
     first, last, anchor, doc = first[near], last[near], anchor[near], doc[near]
-    view = memoryview(text.tobytes())
-    bounds = zip(first.tolist(), (last + WIDTH).tolist(), strict=True)
-    content = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in bounds), np.uint64, len(first))
-    return first, last, anchor, doc, content
+    split = np.isin(anchor, crowded)
+    if split.any():
+        count = np.where(split, last - first + 1, 1)
+        part = np.repeat(np.arange(len(first)), count)
+        first = first[part] + np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+        split = split[part]
+        last, anchor, doc = np.where(split, first, last[part]), anchor[part], doc[part]
+    content = _contents(text, first, last)
+    return first, last, np.where(split, content, anchor), doc, content
 
 
 def _numbers(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray:
@@ -129,58 +149,78 @@ def _numbers(table: pa.Table, column: str, kind: type = np.uint64) -> np.ndarray
 
 
 def _anchors(shards: int):
-    """Step 1: each bucket's anchor hashes; those of several documents are given twice."""
+    """Step 1: each bucket's anchor hashes.
+
+    ``counts`` has twice the number of distinct segments, plus one if several documents hold them.
+    """
 
     def send(docs: pa.Table, copied: pa.Table) -> pa.Table:
         rows, anchor = [], np.empty(0, np.uint64)
         if len(docs):
             bucket = docs["_bucket"][0].as_py()
             text, offsets, _, copies = _documents(docs, copied)
-            _, _, anchor, doc = _own_segments(text, offsets, copies)
+            first, last, anchor, doc = _own_segments(text, offsets, copies)
         if len(anchor):
             order, firsts = _groups(anchor)
             values, docs = anchor[order][firsts], doc[order]
             several = np.minimum.reduceat(docs, firsts) != np.maximum.reduceat(docs, firsts)
-            values = np.repeat(values, 1 + several)
+            size = np.diff(firsts, append=len(order))
+            again = order[np.repeat(size > 1, size)]
+            distinct = again[np.unique(_contents(text, first[again], last[again]), return_index=True)[1]]
+            counts = np.ones(len(values), np.uint32)
+            counts[size > 1] = np.unique(anchor[distinct], return_counts=True)[1]
+            counts = 2 * counts + several.astype(np.uint32)
             shard = values % np.uint64(shards)
             turn = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[turn], np.arange(shards + 1, dtype=np.uint64))
-            rows = [(s, bucket, values[turn[a:b]].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return _table(rows, ("_shard", pa.int32()), ("_bucket", pa.int32()), ("anchors", pa.binary()))
+            rows = [(s, bucket, *_binary(values[turn[a:b]], counts[turn[a:b]])) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        return _table(rows, ("_shard", pa.int32()), ("_bucket", pa.int32()), ("anchors", pa.binary()), ("counts", pa.binary()))
 
     return send
 
 
-def _common(table: pa.Table) -> pa.Table:
-    """Step 2: for each bucket, its anchors that occur in two documents or more."""
-    buckets = table["_bucket"].to_numpy()
-    parts = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
-    order, firsts = _groups(np.concatenate(parts))
-    several = np.repeat(np.diff(firsts, append=len(order)) > 1, np.diff(firsts, append=len(order)))
-    chosen = np.zeros(len(order), bool)
-    chosen[order[several]] = True
-    ends = np.cumsum([len(p) for p in parts])
-    rows = []
-    for bucket, part, end in zip(buckets.tolist(), parts, ends.tolist(), strict=True):
-        if len(kept := np.unique(part[chosen[end - len(part) : end]])):
-            rows.append((bucket, None, kept.tobytes(), b"", b""))
-    return _table(rows, *_REPLY)
+def _common(most: int):
+    """Step 2: for each bucket, its anchors that occur in two documents or more.
+
+    Those with more than ``most`` segments are also given as crowded.
+    """
 
+    def choose(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
+        order, firsts = _groups(np.concatenate(parts))
+        counts = _numbers(table, "counts", np.uint32)[order].astype(np.int64)
+        size = np.diff(firsts, append=len(order))
+        several = (size > 1) | (np.maximum.reduceat(counts & 1, firsts) > 0)
+        many = several & (np.add.reduceat(counts >> 1, firsts) > most)
+        chosen, crowded = np.zeros((2, len(order)), bool)
+        chosen[order], crowded[order] = np.repeat(several, size), np.repeat(many, size)
+        rows, end = [], 0
+        for bucket, part in zip(table["_bucket"].to_pylist(), parts, strict=True):
+            own, end = slice(end, end + len(part)), end + len(part)
+            if chosen[own].any():
+                rows.append((bucket, None, *_binary(part[chosen[own]], part[crowded[own]]), b"", b""))
+        return _table(rows, *_REPLY)
 
-#: What is sent back to a bucket: the mark (key and text) of a copy, shared anchors, or marked segments.
-_REPLY = (("_bucket", pa.int32()), ("copy", pa.int64()), ("anchors", pa.binary()), ("content", pa.binary()), ("marks", pa.binary()))
-_REPLY_SCHEMA = "_bucket int, copy bigint, anchors binary, content binary, marks binary"
+    return choose
+
+
+#: What is sent back to a bucket: the mark (key and text) of a copy, shared and crowded anchors, or marked segments.
+_REPLY = (("_bucket", pa.int32()), ("copy", pa.int64()), ("anchors", pa.binary()), ("crowded", pa.binary()), ("content", pa.binary()), ("marks", pa.binary()))
+_REPLY_SCHEMA = "_bucket int, copy bigint, anchors binary, crowded binary, content binary, marks binary"
 
 
 def _send_segments(shards: int):
-    """Step 3: a bucket's distinct segments with the smallest key that holds each."""
+    """Step 3: a bucket's distinct segments with the smallest key that holds each.
+
+    Strings of crowded anchors go without their text, as only equal ones have their anchor.
+    """
 
     def send(docs: pa.Table, replies: pa.Table) -> pa.Table:
         rows = []
         if len(docs) and len(replies):
             bucket = docs["_bucket"][0].as_py()
             text, offsets, keys, copies = _documents(docs, replies)
-            first, last, anchor, doc, content = _shared_segments(text, offsets, copies, np.sort(_numbers(replies, "anchors")))
+            first, last, anchor, doc, content = _shared_segments(text, offsets, copies, replies)
             order, firsts = _groups(content)
             if len(order):
                 smallest = np.minimum.reduceat(keys[doc[order]], firsts)
@@ -192,8 +232,9 @@ def _send_segments(shards: int):
                 for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     if b > a:
                         own = one[turn[a:b]]
-                        bounds = zip(first[own].tolist(), (last[own] + WIDTH).tolist(), strict=True)
-                        rows.append((s, bucket, *_binary(content[own], anchor[own], smallest[turn[a:b]], (last[own] + WIDTH - first[own]).astype(np.uint8)), b"".join(view[x:y] for x, y in bounds)))
+                        ends = np.where(anchor[own] == content[own], first[own], last[own] + WIDTH)
+                        bounds = zip(first[own].tolist(), ends.tolist(), strict=True)
+                        rows.append((s, bucket, *_binary(content[own], anchor[own], smallest[turn[a:b]], (ends - first[own]).astype(np.uint8)), b"".join(view[x:y] for x, y in bounds)))
         names = ("content", "anchors", "keys", "lengths", "text")
         return _table(rows, ("_shard", pa.int32()), ("_bucket", pa.int32()), *[(n, pa.binary()) for n in names])
 
@@ -244,14 +285,14 @@ def _compare(table: pa.Table) -> pa.Table:
     for number, end, count in zip(table["_bucket"].to_pylist(), ends.tolist(), parts, strict=True):
         own = np.arange(end - count, end)
         if len(own := own[marks[own] != 0]):
-            rows.append((number, None, b"", *_binary(content[own], marks[own])))
+            rows.append((number, None, b"", b"", *_binary(content[own], marks[own])))
     return _table(rows, *_REPLY)
 
 
 def _cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
     """Step 5: each document's removed spans and remaining bytes."""
     text, offsets, keys, copies = _documents(docs, replies)
-    first, last, _, doc, content = _shared_segments(text, offsets, copies, np.sort(_numbers(replies, "anchors")))
+    first, last, _, doc, content = _shared_segments(text, offsets, copies, replies)
     starts = np.zeros(len(text) + 1, bool)
     if len(content):
         order, firsts = _groups(content)
@@ -311,10 +352,10 @@ def remove_repeats(
     copies = texts.join(firsts.select("digest", "first"), "digest").where("held > first").select(F.col("home").alias("_bucket"), "copy")
 
     anchors = dealt.groupBy("_bucket").cogroup(copies.groupBy("_bucket")).applyInArrow(
-        _anchors(buckets), "_shard int, _bucket int, anchors binary"
+        _anchors(buckets), "_shard int, _bucket int, anchors binary, counts binary"
     )
-    shared = anchors.groupBy("_shard").applyInArrow(_common, _REPLY_SCHEMA)
-    nothing = [F.lit(b"").alias(x) for x in ("anchors", "content", "marks")]
+    shared = anchors.groupBy("_shard").applyInArrow(_common(array_bytes // (4 * LONGEST)), _REPLY_SCHEMA)
+    nothing = [F.lit(b"").alias(x) for x in ("anchors", "crowded", "content", "marks")]
     shared = shared.union(copies.select("_bucket", "copy", *nothing))
     sent = dealt.groupBy("_bucket").cogroup(shared.groupBy("_bucket")).applyInArrow(
         _send_segments(shards), "_shard int, _bucket int, content binary, anchors binary, keys binary, lengths binary, text binary"
