@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import (
     byte_bpe,
+    hard_negatives,
     hash_tree,
     language_id,
     licences,
+    minhash,
     packing,
     phrase_fingerprint,
     posting_lists,
+    ranked_search,
     repeated_passages,
     secret_ledger,
     simhash,
@@ -176,3 +179,23 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """List the licence notices of every document; documents without one have an empty list."""
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", licences.licence_notices(F.col("text")).alias("notices")).withColumn("licences", F.array_sort(F.array_distinct("notices.licence")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most relevant of all documents for each ``benchmark`` item, by shared terms."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its five best positives.
+
+    A seventh of the rows, by id, first moves to the next of the ten labels, so that near
+    neighbours of different labels exist.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def shared_shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share at least 80 % of their distinct two-word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), words=2, percent=80)
