@@ -5,14 +5,14 @@ each of ``COORDINATES`` hash functions: the least hash in the set.  Documents ar
 under every coordinate-value pair; two that share most of their shingles meet in many
 of these lists.
 
-Only pairs that agree in ``MATCHES`` coordinates are kept.  Such pairs also meet in one of
-the rarer lists of each document, so the ``MATCHES - 1`` longest lists of a document are
-skipped, and a document with fewer shared lists than ``MATCHES`` is posted nowhere.  The
-full sets decide about every pair that is left.
+Only pairs that agree in ``MATCHES`` coordinates are kept.  To count them, each document's
+``SKIPPED`` longest lists are left out; such a pair still meets in ``MATCHES - SKIPPED`` of
+the others.  The full sets decide about every pair that is left.
 
 Groups need a path between their members, not every pair.  So each document is first
-compared with the most typical document of each of its lists.  Only lists that still hold
-documents of several groups are then searched for further pairs.
+compared with the most typical document of its lists.  Documents of different groups that
+still meet are then compared, the closest first, until no pair is left that could join two
+groups.
 """
 
 from __future__ import annotations
@@ -28,11 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.graph import connected_components, settle
+from tierhouse.session import fresh_dir
 
 #: Coordinates of a signature, and how many of them a pair must share to be compared.  A pair
 #: that shares 80 % of its shingles misses this with a probability of 2 in 10 million.
 COORDINATES = 32
 MATCHES = 12
+#: The longest lists of each document, which are not searched.
+SKIPPED = 8
 _CHUNK = 1 << 16
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,31 +104,38 @@ def _alike(a: Column, b: Column, words: int, percent: int) -> Column:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """``token``, ``set_id`` and ``weight`` for each list in which a set must be looked for.
+    """``set_id``, ``size``, ``weight`` and ``token`` of each list in which a set must be looked for.
 
-    ``weight`` is high for sets whose other lists are long, which are typical of a group.
+    ``weight`` is high for sets with many long lists, which are typical of a group.
     """
-    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
+    tokens = sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    lists = tokens.join(shared, "token").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("held", "token"))).alias("lists"), F.sum("held").alias("weight")
+    found = tokens.join(shared, "token").groupBy("set_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("held", "token"))).alias("lists"), F.sum(F.log("held")).alias("weight")
     )
-    rarest = F.slice("lists", 1, F.size("lists") - (MATCHES - 1))
-    return lists.where(F.size("lists") >= MATCHES).select("set_id", "weight", F.explode(rarest.token).alias("token"))
+    searched = F.slice("lists", 1, F.size("lists") - SKIPPED)
+    return found.where(F.size("lists") >= MATCHES).select("set_id", "size", "weight", F.explode(searched.token).alias("token"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of sets that are alike, first by signature, then by their full sets."""
-    own, other = (
-        sets.select(F.col("set_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("tokens", "n_shingles", "text_id")]) for x in "ab"
-    )
-    sized = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
-    matches = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    near = settle(pairs.join(own, "a").join(other, "b").where(sized & (matches >= MATCHES)).select("a", "b", "text_id_a", "text_id_b"))
-    needed = near.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct()
-    held = texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
-    a, b = (held.select(F.col("text_id").alias(f"text_id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return near.join(a, "text_id_a").join(b, "text_id_b").where(_alike(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b")
+def _grouped(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """``posted`` with the ``group`` that each set is in so far."""
+    return posted.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
+
+
+def _crossing(posted: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that agree often enough, with ``group_a`` and ``times``.
+
+    In every list the largest group is compared with the others, never with itself.
+    """
+    held = posted.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = held.groupBy("token").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    every = posted.join(mixed.select("token", F.col("top.group").alias("main")), "token")
+    own, other = (every.select("token", "main", *[F.col(c).alias(f"{y}_{x}") for c, y in (("set_id", "id"), ("size", "size"), ("group", "group"))]) for x in "ab")
+    sized = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    once = (F.col("group_a") == F.col("main")) | (F.col("group_a") < F.col("group_b"))
+    met = other.where("group_b != main").join(own.drop("main"), "token").where(F.expr("group_a != group_b") & once & sized)
+    pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a").agg(F.count(F.lit(1)).alias("times"))
+    return pairs.where(F.col("times") >= MATCHES - SKIPPED)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 2, percent: int = 80) -> DataFrame:
@@ -143,22 +153,36 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     text_id = F.unhex(F.md5(F.col(text)))
     rows = docs.select(F.col(key).alias("_key"), text_id.alias("text_id"), _prints(F.col(text), words).alias("print"))
     prints = settle(rows.select("_key", "text_id", "print.*"))
-    sets = prints.where("n_shingles > 0").dropDuplicates(["set_id"])
+    sets = settle(prints.where("n_shingles > 0").drop("_key").dropDuplicates(["set_id"]))
     texts = docs.select(text_id.alias("text_id"), F.col(text).alias("text"))
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are alike."""
+        a, b = (sets.select(F.col("set_id").alias(x), F.col("text_id").alias(f"text_id_{x}")) for x in "ab")
+        folder = fresh_dir(docs.sparkSession, "pairs")
+        pairs.join(a, "a").join(b, "b").select("a", "b", "text_id_a", "text_id_b").write.parquet(folder)
+        named = docs.sparkSession.read.parquet(folder)  # Spark knows the size of a stored table and plans the joins by it
+        needed = named.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct()
+        held = texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+        a, b = (held.select(F.col("text_id").alias(f"text_id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+        alike = _alike(F.col("text_a"), F.col("text_b"), words, percent)
+        return named.join(a, "text_id_a").join(b, "text_id_b").where(alike).select("a", "b")
+
     posted = settle(_postings(sets))
     typical = posted.groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("top")).select("token", F.col("top.set_id").alias("b"))
-    pairs = posted.join(typical, "token").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
-    groups = connected_components(_confirmed(pairs, sets, texts, words, percent), "a", "b")
-
-    placed = settle(posted.join(groups, F.col("set_id") == F.col("node"), "left").select("token", "set_id", F.coalesce("component", "set_id").alias("group")))
-    held = placed.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = held.groupBy("token").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    others = placed.join(mixed, "token").where(F.col("group") != F.col("top.group")).select("token", F.col("set_id").alias("b"), F.col("group").alias("group_b"))
-    pairs = others.join(placed.withColumnRenamed("set_id", "a"), "token").where("group != group_b").select("a", "b").distinct()
-    more = _confirmed(pairs, sets, texts, words, percent)
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-    groups = connected_components(links, "a", "b")
+    stars = posted.join(typical, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
+    nearest = stars.where(F.col("times") >= MATCHES - SKIPPED).groupBy("a").agg(F.max(F.struct("times", "b")).alias("top")).select("a", "top.b")
+    groups = connected_components(confirmed(nearest), "a", "b")
+
+    crossing = settle(_crossing(_grouped(posted, groups), percent))
+    nearest = crossing.groupBy("b", "group_a").agg(F.max(F.struct("times", "a")).alias("top")).select("top.a", "b")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(links.union(confirmed(nearest)), "a", "b")
+
+    own, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}")) for x in "ab")
+    apart = crossing.join(own, "a", "left").join(other, "b", "left").where(~F.col("now_a").eqNullSafe(F.col("now_b")) | F.col("now_a").isNull())
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(links.union(confirmed(apart.select("a", "b").join(nearest, ["a", "b"], "left_anti"))), "a", "b")
 
     member = prints.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "set_id"))
     smallest = member.where("_group IS NOT NULL").groupBy("_group").agg(F.min("_key").alias("_smallest"))
