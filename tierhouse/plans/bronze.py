@@ -49,8 +49,8 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def cust_info(raw: DataFrame, max_errors: int = TYPED_LOAD_MAX_ERRORS) -> DataFrame:
-    """Typed CRM customers: integer id and ISO create date; text kept as delivered."""
+def cust_info(raw: DataFrame, max_errors: int = TYPED_LOAD_MAX_ERRORS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed CRM customers: integer id and ISO create date; text and columns to keep as delivered."""
     cst_id = parse_int("cst_id")
     created = parse_iso_date("cst_create_date")
     errors = [
@@ -66,6 +66,7 @@ def cust_info(raw: DataFrame, max_errors: int = TYPED_LOAD_MAX_ERRORS) -> DataFr
         "cst_marital_status",
         "cst_gndr",
         created.alias("cst_create_date"),
+        *keep,
         _any(errors).alias("_error"),
     )
     return guard_error_budget(typed, F.col("_error"), max_errors, "crm_cust_info").drop("_error")

@@ -18,7 +18,7 @@ from tierhouse.operators import enforce_contract, latest_per_key
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.plans.reports import zero
 from tierhouse.schemas import SILVER_CONTRACTS
-from tierhouse.session import path_exists
+from tierhouse.sources.storage import read_stored
 
 _LOG_SCHEMA = StructType(
     [StructField("file_id", LongType(), False), StructField("loaded_at", TimestampType(), True)]
@@ -33,9 +33,7 @@ class FileLog:
         self.path = path
 
     def files(self) -> DataFrame:
-        if path_exists(self.spark, self.path):
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path).select("file_id").distinct()
-        return self.spark.createDataFrame([], _LOG_SCHEMA).select("file_id")
+        return read_stored(self.spark, self.path, _LOG_SCHEMA).select("file_id").distinct()
 
     def record(self, file_ids: DataFrame) -> None:
         file_ids.select(F.col("file_id").cast("bigint"), F.current_timestamp().alias("loaded_at")).coalesce(
@@ -49,9 +47,8 @@ def _write_new_partitions(rows: DataFrame, data_path: str) -> None:
     )
 
 
-def _committed(spark: SparkSession, data_path: str, log: FileLog) -> DataFrame:
-    data = spark.read.parquet(data_path).withColumn("file_id", F.col("file_id").cast("bigint"))
-    return data.join(log.files(), "file_id", "left_semi")
+def _committed(spark: SparkSession, data_path: str, schema: StructType, log: FileLog) -> DataFrame:
+    return read_stored(spark, data_path, schema).join(log.files(), "file_id", "left_semi")
 
 
 def load_new_sales_files(
@@ -72,10 +69,11 @@ def load_new_sales_files(
     v1 = legacy.join(done, "file_id", "left_anti").select(
         *bronze._sales_legacy_columns(), F.lit("v1").alias("layout"), "file_id"
     ).withColumn("sls_ord_num", F.col("sls_ord_num").cast("string"))
-    _write_new_partitions(v2.unionByName(v1), data_path)
+    rows = v2.unionByName(v1)
+    _write_new_partitions(rows, data_path)
     given = current.select("file_id").union(legacy.select("file_id")).distinct()
     log.record(given.join(done, "file_id", "left_anti"))
-    out = _committed(spark, data_path, log)
+    out = _committed(spark, data_path, rows.schema, log)
     cols = [f.name for f in bronze.BRONZE_SALES_COLUMNS] + ["layout", "file_id"]
     return out.select(*cols)
 
@@ -115,7 +113,7 @@ def append_fact_for_new_files(
     fact = gold.fact_sales(sales, products, customers, suffix_width, extra=("file_id",))
     _write_new_partitions(fact, data_path)
     log.record(new_rows.select("file_id").distinct())
-    return _committed(spark, data_path, log).select(*gold.FACT_COLUMNS, "file_id")
+    return _committed(spark, data_path, fact.schema, log).select(*gold.FACT_COLUMNS, "file_id")
 
 
 #: Buckets the merged customer table is partitioned into; a merge rewrites
@@ -149,20 +147,16 @@ def merge_customer_files(
     done = log.files()
     pending = raw_cust.join(done, "file_id", "left_anti")
     incoming = bronze.cust_info(pending).withColumn("bucket", F.pmod(F.xxhash64("cst_id"), F.lit(buckets)))
-    if path_exists(spark, state_path):
-        state = spark.read.parquet(state_path)
-        touched = incoming.select("bucket").distinct()
-        current = state.join(touched, "bucket", "left_semi").select(*_STATE_COLUMNS, "bucket")
-        candidates = current.unionByName(incoming)
-    else:
-        candidates = incoming
+    state = read_stored(spark, state_path, incoming.schema)
+    touched = incoming.select("bucket").distinct()
+    candidates = state.join(touched, "bucket", "left_semi").unionByName(incoming)
     merged = latest_per_key(candidates, ["cst_id"], silver.customer_version_order()).checkpoint(eager=True)
     silver.cust_info(merged, as_of).write.format("noop").mode("overwrite").save()  # a breach of the contract stops here
     merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(state_path)
     log.record(pending.select("file_id").distinct())
-    stored = spark.read.parquet(state_path).select(*_STATE_COLUMNS)
+    stored = read_stored(spark, state_path, incoming.schema).select(*_STATE_COLUMNS)
     return silver.cust_info(stored, as_of)
 
 

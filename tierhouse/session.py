@@ -64,15 +64,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path`` (plain or ``file:``), else None."""
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    if path.startswith("/"):
-        return path
-    return None
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
     hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -92,8 +92,9 @@ def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of text files but each file's header, unparsed.
 
-    The CSV reader skips headers, but blank lines too; these are read as text.
+    The CSV reader skips headers, but also lines of spaces and control characters; these are
+    read as text.
     """
     lines = spark.read.schema("line string").csv(path, header=True, sep="\u0001", quote="")
-    blank = spark.read.text(path).where(F.trim("value") == "").select(F.col("value").alias("line"))
+    blank = spark.read.text(path).where(F.col("value").rlike(r"^[\x00-\x20]*\z")).select(F.col("value").alias("line"))
     return lines.select("line").unionByName(blank)

@@ -31,6 +31,16 @@ _COMMIT_SCHEMA = StructType(
 )
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing was written there yet.
+
+    Naming the schema also lets a folder be read that a stopped run left without data.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class LayerStore:
     """The stored layers of one warehouse under ``root``."""
 

@@ -17,7 +17,7 @@ from tierhouse.operators import latest_per_key
 from tierhouse.plans import bronze
 from tierhouse.plans.reports import zero
 from tierhouse.schemas import RAW_SCHEMAS
-from tierhouse.session import path_exists
+from tierhouse.sources.storage import read_stored
 
 
 def sales_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_sales_stream(spark: SparkSession, landing_dir: str, target_dir: str,
     """
     rows = typed_sales_stream(spark, landing_dir)
     _run(rows.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir))
-    return spark.read.parquet(target_dir).select(*[f.name for f in bronze.BRONZE_SALES_COLUMNS], "file_id")
+    return read_stored(spark, target_dir, rows.schema).select(*[f.name for f in bronze.BRONZE_SALES_COLUMNS], "file_id")
 
 
 def _epoch_writer(target_dir: str):
@@ -80,7 +80,7 @@ def daily_revenue_stream(spark: SparkSession, landing_dir: str, target_dir: str,
         .foreachBatch(_epoch_writer(target_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    emitted = spark.read.parquet(target_dir)
+    emitted = read_stored(spark, target_dir, "order_date date, lines bigint, quantity bigint, revenue decimal(20,2), epoch int")
     newest = latest_per_key(emitted, ["order_date"], [F.col("epoch").desc()])
     return newest.select("order_date", "lines", "quantity", "revenue")
 
@@ -103,15 +103,12 @@ def weekly_revenue_watermarked(
     counts_dir = f"{target_dir}/weeks"
 
     def process(batch: DataFrame, epoch: int) -> None:
-        mark = F.lit(None).cast("date")
-        if path_exists(spark, marks_dir):
-            earlier = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch)
-            mark = earlier.select(F.max("high_water")).scalar()
-        watermark = F.date_sub(mark, lateness_days)
+        earlier = read_stored(spark, marks_dir, "high_water date, epoch int").where(F.col("epoch") < epoch)
+        watermark = F.date_sub(earlier.select(F.max("high_water")).scalar(), lateness_days)
         late = F.coalesce(F.col("sls_order_dt") < watermark, F.lit(False))
         weeks = batch.groupBy(F.date_trunc("week", "sls_order_dt").cast("date").alias("week_start")).agg(
             F.count_if(~late).alias("kept_lines"),
-            F.sum(F.when(~late, F.coalesce("sls_amount", zero()))).alias("kept_revenue"),
+            F.sum(F.when(~late, F.coalesce("sls_amount", zero()))).cast("decimal(20,2)").alias("kept_revenue"),
             F.count_if(late).alias("dropped_lines"),
         )
         weeks.write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch}")
@@ -120,7 +117,7 @@ def weekly_revenue_watermarked(
         )
 
     _run(rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir))
-    weeks = spark.read.parquet(counts_dir)
+    weeks = read_stored(spark, counts_dir, "week_start date, kept_lines bigint, kept_revenue decimal(20,2), dropped_lines bigint")
     return weeks.groupBy("week_start").agg(
         F.sum("kept_lines").cast("bigint").alias("kept_lines"),
         F.coalesce(F.sum("kept_revenue"), zero()).cast("decimal(20,2)").alias("kept_revenue"),
