@@ -27,6 +27,7 @@ from tierhouse.llm import (
     secret_ledger,
     simhash,
 )
+from tierhouse.session import fresh_dir
 
 #: Rank file, in the folder that TOKENIZER_DIR names, of the multilingual vocabulary.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -148,13 +149,15 @@ def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+def secret_spans(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
     """Find credentials in every text: counts by kind, all spans and their digest.
 
+    ``ledger_dir`` keeps what was scanned, so that later runs scan only new texts and rules.
     Spans are written ``kind:start:end`` in code points, by start, then kind, joined by commas.
     """
     docs = _table(spark, folder, "documents")
-    found = secret_ledger.findings(docs.select("doc_id", "text"), secret_ledger.scan_new(docs)).select("doc_id", "spans")
+    ledger = secret_ledger.scan(docs, ledger_dir or fresh_dir(spark, "secrets"))
+    found = secret_ledger.findings(docs.select("doc_id", "text"), ledger).select("doc_id", "spans")
 
     def kind(span: Column) -> Column:
         return F.substring_index(span.rule, "/", 1)

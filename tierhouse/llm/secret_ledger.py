@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.sources.storage import read_stored
+
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Rule versions in the order of report: pattern, group to measure and its least length.
@@ -30,6 +32,7 @@ RULES: dict[str, tuple[str, int, int]] = {
 }
 
 _SPANS = "array<struct<start: int, rule_no: int, end: int, rule: string>>"
+_LEDGER = f"blob binary, rules array<string>, spans {_SPANS}"
 
 
 def blob_id(text: Column) -> Column:
@@ -44,24 +47,27 @@ def _may_match(rule: str, text: Column) -> Column:
     return text.contains("AKIA") if rule == "access/1" else text.rlike(RULES[rule][0])
 
 
-def _spans(rule: str, text: Column) -> Column:
-    """Spans of one rule: lengths between, of and within the matches, added up in order."""
-    pattern, group, least = RULES[rule]
-    number = list(RULES).index(rule)
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    hits = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
-    cores = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
-    sizes = F.zip_with(gaps, F.arrays_zip(hits.alias("hit"), cores.alias("core")), lambda gap, x: F.struct(gap.alias("gap"), x.hit.alias("hit"), x.core.alias("core")))
+def _parts(rule: str, text: Column) -> Column:
+    """Lengths of each stretch between matches (``gap``), the match after it and its measured group."""
+    pattern, group, _ = RULES[rule]
+    lengths = lambda texts: F.transform(texts, F.length)
+    hits, cores = (lengths(F.regexp_extract_all(text, F.lit(pattern), F.lit(n))) for n in (0, group))
+    return F.arrays_zip(lengths(F.split(text, pattern, -1)).alias("gap"), hits.alias("hit"), cores.alias("core"))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done.at + x.gap
-        end = start + F.coalesce(x.hit, F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule_no"), end.alias("end"), F.lit(rule).alias("rule"))
-        found = F.when(x.core >= least, F.concat(done.spans, F.array(span))).otherwise(done.spans)
-        return F.struct(end.alias("at"), found.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.coalesce(F.aggregate(sizes, start, add, lambda done: done.spans), F.array().cast(_SPANS))
+def _spans(ready: DataFrame, texts: list[str]) -> DataFrame:
+    """``blob``, ``rules`` and ``spans``: matches become rows, whose positions are sums of the lengths before them."""
+    numbered = [
+        F.struct(F.lit(n).alias("rule_no"), F.lit(rule).alias("rule"), F.lit(RULES[rule][2]).alias("least"), _parts(rule, F.col(text)).alias("parts"))
+        for n, (rule, text) in enumerate(zip(RULES, texts, strict=True))
+    ]
+    parts = ready.select("blob", "rules", F.inline(F.array(*numbered))).select("blob", "rules", "rule_no", "rule", "least", F.posexplode_outer("parts").alias("at", "part"))
+    before = Window.partitionBy("blob", "rule_no").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.col("part.gap") + F.col("part.hit")).over(before), F.lit(0)) + F.col("part.gap")
+    placed = parts.withColumn("start", start.cast("int"))
+    span = F.struct("start", "rule_no", (F.col("start") + F.col("part.hit")).alias("end"), "rule")
+    found = F.collect_list(F.when(F.col("part.core") >= F.col("least"), span))
+    return placed.groupBy("blob").agg(F.first("rules").alias("rules"), F.array_sort(found).alias("spans"))
 
 
 def scan_new(docs: DataFrame, ledger: DataFrame | None = None, text: str = "text") -> DataFrame:
@@ -84,8 +90,19 @@ def scan_new(docs: DataFrame, ledger: DataFrame | None = None, text: str = "text
         for n, rule in enumerate(RULES)
     }
     ready = due.select("blob", "rules", *[value.alias(name) for name, value in texts.items()])
-    found = [_spans(rule, F.col(name)) for name, rule in zip(texts, RULES, strict=True)]
-    return ready.select("blob", "rules", F.array_sort(F.concat(*found)).alias("spans"))
+    return _spans(ready, list(texts))
+
+
+def scan(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
+    """The ledger stored in ``folder``, after scanning what it does not cover yet.
+
+    A scan that stops on the way leaves the ledger as it was.  Rows written twice, by scans at
+    the same time, count once.
+    """
+    spark = docs.sparkSession
+    known = read_stored(spark, folder, _LEDGER)
+    scan_new(docs, known, text).write.mode("append").parquet(folder)
+    return read_stored(spark, folder, _LEDGER)
 
 
 def findings(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
@@ -94,9 +111,8 @@ def findings(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFram
     Rows without findings, and rows whose blob the ledger lacks, have an empty array.
     An existing column ``spans`` is replaced.
     """
-    current = F.filter("spans", lambda x: x.rule.isin(*RULES))
-    hits = ledger.select("blob", current.alias("_spans")).where(F.size("_spans") > 0)
-    hits = hits.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_spans")))).alias("_spans"))
+    every = ledger.select("blob", F.explode("spans").alias("span")).where(F.col("span.rule").isin(*RULES)).distinct()
+    hits = every.groupBy("blob").agg(F.array_sort(F.collect_list("span")).alias("_spans"))
     named = docs.drop("spans").withColumn("_blob", blob_id(F.col(text)))
     joined = named.join(hits, F.col("_blob") == F.col("blob"), "left")
     return joined.withColumn("spans", F.coalesce("_spans", F.array().cast(_SPANS))).drop("_blob", "blob", "_spans")
@@ -104,12 +120,16 @@ def findings(docs: DataFrame, ledger: DataFrame, text: str = "text") -> DataFram
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each span, or run of overlapping spans, replaced by ``mark``."""
+    starts, ends = F.array_sort(F.transform(spans, lambda x: x.start)), F.array_sort(F.transform(spans, lambda x: x.end))
+
+    # A run starts where as many spans have ended as have started before, and ends likewise.
+    def runs(edges: Column) -> Column:
+        pairs = F.zip_with(edges.starts, F.concat(F.array(F.lit(0)), edges.ends), lambda s, e: F.struct(s.alias("start"), e.alias("end")))
+        return F.filter(pairs, lambda x: x.start.isNull() | (x.start >= x.end))
 
-    def add(done: Column, x: Column) -> Column:
-        between = F.substring(text, done.at + 1, x.start - done.at)
-        parts = F.when(x.start >= done.at, F.concat(done.parts, F.array(between, F.lit(mark)))).otherwise(done.parts)
-        return F.struct(F.greatest(done.at, x.end).alias("at"), parts.alias("parts"))
+    def joined(wide: Column) -> Column:  # four bytes a character, so that any part is found at once
+        kept = F.transform(runs(F.struct(starts.alias("starts"), ends.alias("ends"))), lambda x: F.decode(
+            F.substring(wide, 4 * x.end + 1, F.coalesce(4 * (x.start - x.end), F.octet_length(wide))), "UTF-32"))
+        return F.array_join(kept, mark)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]).otherwise(text)
