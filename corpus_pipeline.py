@@ -51,9 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return _with_text(cut, text, docs.columns)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every credential found by ``[secret]``."""
-    found = secret_ledger.findings(docs, secret_ledger.scan_new(docs))
+def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str, ledger_dir: str | None = None) -> DataFrame:
+    """Replace every credential found by ``[secret]``; texts that the ledger knows aren't scanned again."""
+    found = secret_ledger.findings(docs, secret_ledger.scan(docs, ledger_dir or fresh_dir(spark, "secrets")))
     return _with_text(found, secret_ledger.redact(F.col("text"), F.col("spans")), docs.columns)
 
 
