@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-#: Bound of the training sample: about so many labelled rows of each language ...
-ROWS_PER_LANGUAGE = 2_000
-#: ... and so many subwords, spread evenly over the whole text, of each row.
-SUBWORDS_PER_ROW = 400
+#: Bound of the training sample: so many labelled rows of each language, with their whole texts.
+ROWS_PER_LANGUAGE = 1_000
 EPOCHS = 6
 BATCH_ROWS = 16
 LEARNING_RATE = 5.0
@@ -113,40 +111,41 @@ def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (both.ravel()[at] >> np.uint32(16)).astype(np.intp), at // 2 + 1
 
 
-def sample_subwords(text: Column) -> Column:
-    """Up to ``SUBWORDS_PER_ROW`` subword buckets, evenly spaced over each text."""
+def count_subwords(text: Column) -> Column:
+    """Each whole text's subword buckets and how often each occurs, as bytes of two rows of integers."""
 
-    @F.arrow_udf("array<int>")
-    def pick(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("binary")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             rows = []
             for value in batch:
-                found = [_subwords(data)[0] for _, _, data in _slices([value.as_py()])]
-                buckets = np.concatenate(found)
-                step = np.linspace(0, len(buckets) - 1, min(len(buckets), SUBWORDS_PER_ROW)).astype(int)
-                rows.append(buckets[step].astype(np.int32))
-            yield pa.array(rows, pa.list_(pa.int32()))
+                times = np.zeros(BUCKETS, np.int64)
+                for _, _, data in _slices([value.as_py()]):
+                    times += np.bincount(_subwords(data)[0], minlength=BUCKETS)
+                used = np.flatnonzero(times)
+                rows.append(np.stack([used, times[used]]).astype(np.int32).tobytes())
+            yield pa.array(rows, pa.binary())
 
-    return pick(text)
+    return count(text)
 
 
-def labelled_sample(labelled: DataFrame, text: str, label: str, key: str) -> list[tuple[str, list[int]]]:
+def labelled_sample(labelled: DataFrame, text: str, label: str, key: str) -> list[tuple[str, bytes]]:
     """A repeatable sample of at most ``ROWS_PER_LANGUAGE`` rows of each label.
 
-    Rows are chosen by a hash of ``key``.  Only labels and subword buckets reach
-    the driver, a bounded number for each language.
+    Rows are chosen by a hash of ``key`` and text.  Only labels and subword counts reach
+    the driver, for a bounded number of rows of each language.
     """
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in labelled.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not counts:
         return []
-    order = F.xxhash64(F.col(key), F.lit("sample"))
+    order = F.xxhash64(F.col(key), F.col(text), F.lit("sample"))
     share = F.element_at(
         F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, ROWS_PER_LANGUAGE / n))]),
         F.col(label),
     )
     chosen = usable.where((order / F.lit(float(1 << 63)) + 1) / 2 <= share)
-    rows = chosen.select(F.col(label), order, sample_subwords(F.col(text))).collect()
+    rows = chosen.select(F.col(label), order, count_subwords(F.col(text))).collect()
     kept: dict[str, int] = {}
     sample = []
     for lang, _, buckets in sorted(rows, key=lambda r: (r[1], r[0], r[2])):
@@ -156,14 +155,19 @@ def labelled_sample(labelled: DataFrame, text: str, label: str, key: str) -> lis
     return sample
 
 
-def train(sample: list[tuple[str, list[int]]], seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax by stochastic gradient descent, then calibrate."""
+def train(sample: list[tuple[str, bytes]], seed: int = 7) -> LanguageModel:
+    """Fit embeddings and softmax by stochastic gradient descent, then calibrate.
+
+    Without labelled text every language is ``und``.
+    """
     languages = tuple(sorted({lang for lang, _ in sample}))
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((UNDETERMINED,), np.zeros((BUCKETS, 1)), np.zeros(1), 1.0)
     rng = np.random.default_rng(seed)
     truth = np.array([languages.index(lang) for lang, _ in sample])
-    subwords = [np.array(buckets, np.intp) for _, buckets in sample]
+    counted = [np.frombuffer(counts, np.int32).reshape(2, -1) for _, counts in sample]
+    subwords = [buckets for buckets, _ in counted]
+    shares = [(times / max(times.sum(), 1)).astype(np.float32) for _, times in counted]
     order = rng.permutation(len(sample))
     held = order[: int(len(order) * CALIBRATION_SHARE)]
     fitted = order[len(held) :]
@@ -176,18 +180,18 @@ def train(sample: list[tuple[str, list[int]]], seed: int = 7) -> LanguageModel:
         for k in rng.permutation(len(steps)):
             rows, rate = steps[k], LEARNING_RATE * (1 - epoch / EPOCHS)
             sizes = np.array([len(subwords[r]) for r in rows])
-            flat = np.concatenate([subwords[r] for r in rows])
-            hidden = np.add.reduceat(vectors[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
+            flat, share = np.concatenate([subwords[r] for r in rows]), np.concatenate([shares[r] for r in rows])[:, None]
+            hidden = np.add.reduceat(vectors[flat] * share, np.cumsum(sizes) - sizes)
             error = _softmax(hidden @ weights + bias)
             error[np.arange(len(rows)), truth[rows]] -= 1
-            back = (error @ weights.T) / sizes[:, None]
+            back = error @ weights.T
             weights -= rate * hidden.T @ error / len(rows)
             bias -= rate * error.mean(axis=0)
-            np.add.at(vectors, flat, np.repeat(-rate * back, sizes, axis=0).astype(np.float32))
+            np.add.at(vectors, flat, (share * np.repeat(-rate * back, sizes, axis=0)).astype(np.float32))
 
     logits = vectors @ weights
     held = held if len(held) else fitted
-    raw = np.array([logits[subwords[r]].mean(axis=0) for r in held], np.float64) + bias
+    raw = np.array([shares[r] @ logits[subwords[r]] for r in held], np.float64) + bias
     right = np.arange(len(held)), truth[held]
     grid = np.geomspace(0.5, 20, 40)  # sharper scores than trained are never wanted
     loss = [-np.log(_softmax(raw / t)[right] + 1e-12).mean() for t in grid]
@@ -202,7 +206,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", key: str =
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_accepted`` to ``docs``.
 
-    Null texts and texts without a letter get ``und``, score 0, and are not accepted.
+    Null texts and texts without a letter get ``und``, score 0, and are not accepted; so do
+    all texts if the model knows no language.
     Columns of ``docs`` with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -216,7 +221,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             langs = pa.array([own.languages[i] for i in best], pa.string())
             yield pa.StructArray.from_arrays([langs, pa.array(chances[np.arange(len(best)), best])], ["lang", "score"])
 
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(model.languages != (UNDETERMINED,))
     found = docs.withColumn("_language", predict(F.col(text))).withColumn("_letters", has_letter)
     return found.withColumns(
         {
