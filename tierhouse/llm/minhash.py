@@ -9,10 +9,10 @@ Only pairs that agree in ``MATCHES`` coordinates are kept.  To count them, each
 ``SKIPPED`` longest lists are left out; such a pair still meets in ``MATCHES - SKIPPED`` of
 the others.  The full sets decide about every pair that is left.
 
-Groups need a path between their members, not every pair.  So each document is first
-compared with the most typical document of its lists.  Documents of different groups that
-still meet are then compared, the closest first, until no pair is left that could join two
-groups.
+Documents that follow the same typical document through their lists form a cell, in which
+nearly all near-duplicates of a text meet.  A task compares a cell's documents with each other
+and returns only as many links as it takes to connect them; large cells are compared in
+blocks.  Pairs that agree across cells are found by a join.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ COORDINATES = 32
 MATCHES = 12
 #: The longest lists of each document, which are not searched.
 SKIPPED = 8
+#: Documents, and shingles, of a cell that are compared in one block.
+BLOCK_SETS = 2_048
+BLOCK_SHINGLES = 1 << 21
 _CHUNK = 1 << 16
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -103,6 +106,33 @@ def _alike(a: Column, b: Column, words: int, percent: int) -> Column:
     return compare(a, b)
 
 
+def _links_inside(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all sets of a cell which links connect."""
+
+    def connect(group: pa.Table) -> pa.Table:
+        tokens = group["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        hashes = [shingle_hashes(value.as_py(), words) for value in group["text"]]
+        sizes, root, links = np.array([len(h) for h in hashes]), np.arange(len(hashes)), []
+        for i in range(1, len(hashes)):
+            times = (tokens[:i] == tokens[i]).sum(axis=1)
+            sized = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
+            others = np.flatnonzero((times >= MATCHES) & sized)
+            for j in others[np.argsort(-times[others], kind="stable")].tolist():
+                if root[i] != root[j]:
+                    both = len(np.intersect1d(hashes[i], hashes[j], assume_unique=True))
+                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                        root[root == root[i]] = root[j]
+                        links.append((i, j))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": group["set_id"].take(pa.array(a)), "b": group["set_id"].take(pa.array(b))})
+
+    held = members.groupBy("cell").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("own")
+    dealt = members.join(held, "cell").select("*", own, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.join(texts, "text_id").select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "tokens", "text")
+    return blocks.groupBy("cell", "i", "j").applyInArrow(connect, "a binary, b binary")
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     """``set_id``, ``size``, ``weight`` and ``token`` of each list in which a set must be looked for.
 
@@ -123,7 +153,7 @@ def _grouped(posted: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _crossing(posted: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that agree often enough, with ``group_a`` and ``times``.
+    """Pairs ``a``, ``b`` of different groups that meet often enough in the lists searched.
 
     In every list the largest group is compared with the others, never with itself.
     """
@@ -134,8 +164,15 @@ def _crossing(posted: DataFrame, percent: int) -> DataFrame:
     sized = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     once = (F.col("group_a") == F.col("main")) | (F.col("group_a") < F.col("group_b"))
     met = other.where("group_b != main").join(own.drop("main"), "token").where(F.expr("group_a != group_b") & once & sized)
-    pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a").agg(F.count(F.lit(1)).alias("times"))
-    return pairs.where(F.col("times") >= MATCHES - SKIPPED)
+    pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("times"))
+    return pairs.where(F.col("times") >= MATCHES - SKIPPED).select("a", "b")
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table: Spark knows its size and plans joins with it accordingly."""
+    folder = fresh_dir(df.sparkSession, "shingles")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 2, percent: int = 80) -> DataFrame:
@@ -154,35 +191,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     rows = docs.select(F.col(key).alias("_key"), text_id.alias("text_id"), _prints(F.col(text), words).alias("print"))
     prints = settle(rows.select("_key", "text_id", "print.*"))
     sets = settle(prints.where("n_shingles > 0").drop("_key").dropDuplicates(["set_id"]))
-    texts = docs.select(text_id.alias("text_id"), F.col(text).alias("text"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are alike."""
-        a, b = (sets.select(F.col("set_id").alias(x), F.col("text_id").alias(f"text_id_{x}")) for x in "ab")
-        folder = fresh_dir(docs.sparkSession, "pairs")
-        pairs.join(a, "a").join(b, "b").select("a", "b", "text_id_a", "text_id_b").write.parquet(folder)
-        named = docs.sparkSession.read.parquet(folder)  # Spark knows the size of a stored table and plans the joins by it
-        needed = named.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct()
-        held = texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
-        a, b = (held.select(F.col("text_id").alias(f"text_id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
-        alike = _alike(F.col("text_a"), F.col("text_b"), words, percent)
-        return named.join(a, "text_id_a").join(b, "text_id_b").where(alike).select("a", "b")
-
     posted = settle(_postings(sets))
     typical = posted.groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("top")).select("token", F.col("top.set_id").alias("b"))
-    stars = posted.join(typical, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
-    nearest = stars.where(F.col("times") >= MATCHES - SKIPPED).groupBy("a").agg(F.max(F.struct("times", "b")).alias("top")).select("a", "top.b")
-    groups = connected_components(confirmed(nearest), "a", "b")
-
-    crossing = settle(_crossing(_grouped(posted, groups), percent))
-    nearest = crossing.groupBy("b", "group_a").agg(F.max(F.struct("times", "a")).alias("top")).select("top.a", "b")
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(links.union(confirmed(nearest)), "a", "b")
-
-    own, other = (groups.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}")) for x in "ab")
-    apart = crossing.join(own, "a", "left").join(other, "b", "left").where(~F.col("now_a").eqNullSafe(F.col("now_b")) | F.col("now_a").isNull())
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(links.union(confirmed(apart.select("a", "b").join(nearest, ["a", "b"], "left_anti"))), "a", "b")
+    followed = posted.join(typical, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
+    nearest = followed.where(F.col("times") >= MATCHES - SKIPPED).groupBy("a").agg(F.max(F.struct("times", "b")).alias("top"))
+    cells = connected_components(nearest.select("a", "top.b"), "a", "b")
+
+    members = _stored(sets.join(cells, F.col("set_id") == F.col("node")).drop("node").withColumnRenamed("component", "cell"))
+    a, b = (sets.select(F.col("set_id").alias(x), F.col("tokens").alias(f"tokens_{x}"), F.col("text_id").alias(f"text_id_{x}")) for x in "ab")
+    agree = F.size(F.array_intersect("tokens_a", "tokens_b")) >= MATCHES
+    pairs = _stored(_crossing(_grouped(posted, cells), percent).join(a, "a").join(b, "b").where(agree).select("a", "b", "text_id_a", "text_id_b"))
+
+    needed = members.select("text_id").union(pairs.select(F.explode(F.array("text_id_a", "text_id_b")))).distinct()
+    whole = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).join(needed, "text_id", "left_semi")
+    texts = _stored(whole.groupBy("text_id").agg(F.first("text").alias("text")))
+    a, b = (texts.select(F.col("text_id").alias(f"text_id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+    across = pairs.join(a, "text_id_a").join(b, "text_id_b").where(_alike(F.col("text_a"), F.col("text_b"), words, percent))
+    groups = connected_components(_links_inside(members, texts, words, percent).union(across.select("a", "b")), "a", "b")
 
     member = prints.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "set_id"))
     smallest = member.where("_group IS NOT NULL").groupBy("_group").agg(F.min("_key").alias("_smallest"))
