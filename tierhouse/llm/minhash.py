@@ -5,9 +5,10 @@ each of ``COORDINATES`` hash functions: the least hash in the set.  Documents ar
 under every coordinate-value pair; two that share most of their shingles meet in many
 of these lists.
 
-Only pairs that agree in ``MATCHES`` coordinates are kept.  To count them, each document's
-``SKIPPED`` longest lists are left out; such a pair still meets in ``MATCHES - SKIPPED`` of
-the others.  The full sets decide about every pair that is left.
+Only pairs that agree in ``MATCHES`` coordinates are kept.  Such a pair also meets without the
+``MATCHES - 1`` longest lists of each document, so these are skipped.  Where two documents
+meet, four bits of every coordinate tell how many can agree at most.  The full sets decide
+about every pair that is left.
 
 Documents that follow the same typical document through their lists form a cell, in which
 nearly all near-duplicates of a text meet.  A task compares a cell's documents with each other
@@ -34,15 +35,13 @@ from tierhouse.session import fresh_dir
 #: that shares 80 % of its shingles misses this with a probability of 2 in 10 million.
 COORDINATES = 32
 MATCHES = 12
-#: The longest lists of each document, which are not searched.
-SKIPPED = 8
 #: Documents, and shingles, of a cell that are compared in one block.
 BLOCK_SETS = 2_048
 BLOCK_SHINGLES = 1 << 21
 _CHUNK = 1 << 16
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_PRINT = "struct<n_shingles: bigint, set_id: binary, tokens: array<bigint>>"
+_PRINT = "struct<n_shingles: bigint, set_id: binary, tokens: array<bigint>, low: bigint, high: bigint>"
 
 
 def shingle_hashes(text: str | None, words: int = 2) -> np.ndarray:
@@ -69,21 +68,42 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return tokens.view(np.int64)
 
 
+def sketch(tokens: np.ndarray) -> tuple[int, int]:
+    """Four bits of each of the first and of the last 16 coordinates."""
+    bits = (tokens.view(np.uint64) >> np.uint64(5) & np.uint64(15)).reshape(2, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    low, high = np.bitwise_or.reduce(bits, axis=1).view(np.int64).tolist()
+    return low, high
+
+
+def _may_match(a: str, b: str) -> Column:
+    """Whether two sketches, in columns of these suffixes, leave ``MATCHES`` coordinates that may agree."""
+
+    def equal(half: str) -> Column:
+        bits = F.col(f"{half}_{a}").bitwiseXOR(F.col(f"{half}_{b}"))
+        for step in (1, 2):  # gather each coordinate's bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        return 16 - F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return equal("low") + equal("high") >= MATCHES
+
+
 def _prints(text: Column, words: int) -> Column:
-    """Size, digest and signature of each text's set; null counts as empty."""
+    """Size, digest, signature and sketch of each text's set; null counts as empty."""
 
     @F.arrow_udf(_PRINT)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, digests, tokens = [], [], []
+            sizes, digests, tokens, sketches = [], [], [], []
             for value in batch:
                 hashes = shingle_hashes(value.as_py(), words)
                 sizes.append(len(hashes))
                 digests.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
                 tokens.append(signature(hashes) if len(hashes) else None)
+                sketches.append(sketch(tokens[-1]) if len(hashes) else (None, None))
+            halves = [pa.array([pair[i] for pair in sketches], pa.int64()) for i in (0, 1)]
             yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
-                ["n_shingles", "set_id", "tokens"],
+                [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.list_(pa.int64())), *halves],
+                ["n_shingles", "set_id", "tokens", "low", "high"],
             )
 
     return compute(text)
@@ -134,38 +154,50 @@ def _links_inside(members: DataFrame, texts: DataFrame, words: int, percent: int
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """``set_id``, ``size``, ``weight`` and ``token`` of each list in which a set must be looked for.
+    """Each set under the ``token`` of every list in which it must be looked for, with its ``weight``.
 
     ``weight`` is high for sets with many long lists, which are typical of a group.
     """
-    tokens = sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
+    about = ["set_id", "n_shingles", "low", "high"]
+    tokens = sets.select(*about, F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    found = tokens.join(shared, "token").groupBy("set_id", "size").agg(
+    found = tokens.join(shared, "token").groupBy(*about).agg(
         F.array_sort(F.collect_list(F.struct("held", "token"))).alias("lists"), F.sum(F.log("held")).alias("weight")
     )
-    searched = F.slice("lists", 1, F.size("lists") - SKIPPED)
-    return found.where(F.size("lists") >= MATCHES).select("set_id", "size", "weight", F.explode(searched.token).alias("token"))
+    searched = F.slice("lists", 1, F.size("lists") - (MATCHES - 1))
+    return found.where(F.size("lists") >= MATCHES).select(*about, "weight", F.explode(searched.token).alias("token"))
+
+
+def _named(df: DataFrame, side: str) -> DataFrame:
+    """``df`` with ``side`` at the end of all names but ``token``."""
+    return df.select("token", *[F.col(c).alias(f"{c}_{side}") for c in df.columns if c != "token"])
 
 
-def _grouped(posted: DataFrame, groups: DataFrame) -> DataFrame:
-    """``posted`` with the ``group`` that each set is in so far."""
-    return posted.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
+def _cells(posted: DataFrame) -> DataFrame:
+    """``node`` and ``component``: sets that follow the same typical sets through their lists."""
+    about = ("weight", "set_id", "low", "high")
+    typical = posted.groupBy("token").agg(F.max(F.struct(*about)).alias("top")).select("token", "top.*")
+    met = _named(posted, "a").join(_named(typical, "b"), "token").where((F.col("set_id_a") != F.col("set_id_b")) & _may_match("a", "b"))
+    followed = met.groupBy("set_id_a", "set_id_b").agg(F.count(F.lit(1)).alias("times"))
+    nearest = followed.groupBy("set_id_a").agg(F.max(F.struct("times", "set_id_b")).alias("top"))
+    return connected_components(nearest.select(F.col("set_id_a").alias("a"), F.col("top.set_id_b").alias("b")), "a", "b")
 
 
-def _crossing(posted: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that meet often enough in the lists searched.
+def _crossing(posted: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different cells that may be alike.
 
-    In every list the largest group is compared with the others, never with itself.
+    In every list the largest cell is compared with the others, never with itself.
     """
-    held = posted.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = held.groupBy("token").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    every = posted.join(mixed.select("token", F.col("top.group").alias("main")), "token")
-    own, other = (every.select("token", "main", *[F.col(c).alias(f"{y}_{x}") for c, y in (("set_id", "id"), ("size", "size"), ("group", "group"))]) for x in "ab")
-    sized = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    once = (F.col("group_a") == F.col("main")) | (F.col("group_a") < F.col("group_b"))
-    met = other.where("group_b != main").join(own.drop("main"), "token").where(F.expr("group_a != group_b") & once & sized)
-    pairs = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("times"))
-    return pairs.where(F.col("times") >= MATCHES - SKIPPED).select("a", "b")
+    placed = settle(
+        posted.drop("weight").join(cells, F.col("set_id") == F.col("node"), "left").withColumn("cell", F.coalesce("component", "set_id")).drop("node", "component")
+    )
+    held = placed.groupBy("token", "cell").agg(F.count(F.lit(1)).alias("n"))
+    mixed = held.groupBy("token").agg(F.max(F.struct("n", "cell")).alias("top"), F.count(F.lit(1)).alias("cells")).where("cells > 1")
+    others = placed.join(mixed.select("token", F.col("top.cell").alias("main")), "token").where("cell != main")
+    sized = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+    once = F.expr("cell_a = main_b OR cell_a < cell_b")
+    met = _named(others, "b").join(_named(placed, "a"), "token").where(F.expr("cell_a != cell_b") & once & sized & _may_match("a", "b"))
+    return met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -192,15 +224,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     prints = settle(rows.select("_key", "text_id", "print.*"))
     sets = settle(prints.where("n_shingles > 0").drop("_key").dropDuplicates(["set_id"]))
     posted = settle(_postings(sets))
-    typical = posted.groupBy("token").agg(F.max(F.struct("weight", "set_id")).alias("top")).select("token", F.col("top.set_id").alias("b"))
-    followed = posted.join(typical, "token").where("set_id != b").groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("times"))
-    nearest = followed.where(F.col("times") >= MATCHES - SKIPPED).groupBy("a").agg(F.max(F.struct("times", "b")).alias("top"))
-    cells = connected_components(nearest.select("a", "top.b"), "a", "b")
-
+    cells = _cells(posted)
     members = _stored(sets.join(cells, F.col("set_id") == F.col("node")).drop("node").withColumnRenamed("component", "cell"))
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("tokens").alias(f"tokens_{x}"), F.col("text_id").alias(f"text_id_{x}")) for x in "ab")
-    agree = F.size(F.array_intersect("tokens_a", "tokens_b")) >= MATCHES
-    pairs = _stored(_crossing(_grouped(posted, cells), percent).join(a, "a").join(b, "b").where(agree).select("a", "b", "text_id_a", "text_id_b"))
+    a, b = (sets.select(F.col("set_id").alias(x), F.col("text_id").alias(f"text_id_{x}")) for x in "ab")
+    pairs = _stored(_crossing(posted, cells, percent).join(a, "a").join(b, "b"))
 
     needed = members.select("text_id").union(pairs.select(F.explode(F.array("text_id_a", "text_id_b")))).distinct()
     whole = docs.select(text_id.alias("text_id"), F.col(text).alias("text")).join(needed, "text_id", "left_semi")
