@@ -150,7 +150,7 @@ def source_column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _outcome(raw_value: Column, parsed: Column, missing: Column | None = None) -> Column:
-    empty = raw_value.isNull() | (F.trim(raw_value) == "") if missing is None else missing
+    empty = raw_value.isNull() | (raw_value == "") if missing is None else missing
     return F.when(empty, "null").when(parsed.isNotNull(), "parsed").otherwise("failed")
 
 
