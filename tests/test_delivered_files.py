@@ -49,3 +49,8 @@ def test_a_row_with_a_wrong_number_of_fields_keeps_the_previous_load(spark, tmp_
         loads.bronze_csv_load(spark, bad, store.root)
     assert store.current_run("bronze") == before
     assert read_delivered(spark, str(tmp_path / "good"), "loc_a101_raw").columns == ["cid", "cntry", "file_id"]
+
+
+def test_lines_of_control_characters_are_read(spark, tmp_path):
+    folder = _deliver(tmp_path / "in", **{"cust_az12/2.csv": "CID,BDATE,GEN\r\n\t\r\nAW3,,\r\n"})
+    assert "\t" in {r.line for r in read_delivered(spark, folder, "cust_az12_lines").collect()}

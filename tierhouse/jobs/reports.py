@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse import DEFAULT_AS_OF, DEFAULT_SUFFIX_WIDTH
 from tierhouse.jobs import loads
-from tierhouse.plans import order_flow, reports
+from tierhouse.plans import order_flow, reports, unusual_days
 from tierhouse.plans.reload import GOLD_OBJECTS
 from tierhouse.plans.warehouse import PublishedGold, Warehouse
 from tierhouse.sources.storage import LayerStore
@@ -191,3 +191,10 @@ def published_sales_flat(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
         LayerStore(spark, warehouse_dir).register_views("gold", list(GOLD_OBJECTS))
     customers, products, fact = (spark.table(f"gold.{name}") for name in GOLD_OBJECTS)
     return reports.sales_flat(fact, customers, products)
+
+
+def category_unusual_days(spark: SparkSession, source_dir: str, factor: float = 8.0) -> DataFrame:
+    """Days on which a category's revenue was unusually high or low for its weekday and season."""
+    wh = Warehouse(spark, source_dir)
+    categories = unusual_days.product_categories(wh.raw("prd_info_raw"), wh.raw("px_cat_g1v2_raw"))
+    return unusual_days.category_unusual_days(wh.bronze_sales_details, categories, factor)
