@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tierhouse.plans import baskets, bronze, gold, history, incremental, quality, segments, silver
+from tierhouse.plans.warehouse import Warehouse
 from tierhouse.schemas import RAW_SCHEMAS
 
 AS_OF = "2025-06-01 00:00:00"
@@ -194,3 +195,13 @@ def test_a_first_merge_that_stopped_while_writing_is_repeated(spark, tmp_path):
     assert incremental.merge_customer_files(spark, raw, str(tmp_path), AS_OF).count() == 1
     assert incremental.merge_customer_files(spark, raw.limit(0), str(tmp_path / "none"), AS_OF).count() == 0
     assert silver.cust_info(bronze.cust_info(raw), AS_OF).count() == 1
+
+
+def test_appended_facts_equal_a_fact_built_at_once(spark, tiny_dir, tmp_path):
+    wh = Warehouse(spark, tiny_dir, AS_OF)
+    raw, dims = wh.raw("sales_details_raw"), (wh.dimension_products, wh.dim_customers)
+    first = raw.where("file_id % 2 = 0")
+    append = lambda rows: incremental.append_fact_for_new_files(spark, rows, *dims, str(tmp_path), AS_OF, wh.suffix_width)
+    assert 0 < append(first).count() < append(raw).count()
+    stored, whole = append(raw).drop("file_id"), wh.fact_sales
+    assert stored.exceptAll(whole.select(*stored.columns)).count() == 0 and stored.count() == whole.count()
