@@ -1,7 +1,8 @@
 """Document fingerprints from Lempel-Ziv phrases.
 
 Each text's UTF-8 bytes are parsed into phrases: the shortest string not yet in the
-dictionary, which then joins it.  A fingerprint holds the smallest hashes of the
+dictionary, which then joins it.  The dictionary is a tree of numbered nodes, so a phrase
+takes the same memory however long it is.  A fingerprint holds the smallest hashes of the
 phrase set.  The likeness of two fingerprints estimates the overlap of the phrase
 sets, which is high for texts that would compress well together.
 """
@@ -9,6 +10,8 @@ sets, which is high for texts that would compress well together.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,8 @@ from pyspark.sql.types import StructType
 
 #: Hashes kept for each text.
 SIGNATURE_SIZE = 128
-#: Bytes after which a parse starts again with an empty dictionary, to bound memory.
-DICTIONARY_BYTES = 1 << 20
+#: Bytes whose phrases are hashed at a time.
+_CHUNK = 1 << 20
 #: Documents in one sorted run of ``map_with_next``, and the most runs made; runs grow beyond that.
 ROWS_PER_RUN = 1_000
 MOST_RUNS = 20_000
@@ -40,33 +43,44 @@ def _power(base: int, size: int) -> np.ndarray:
     return _powers[base][:size]
 
 
-def _phrases(data: bytes, known: set[str], start: str = "") -> tuple[list[str], str]:
-    """The phrases that ``data`` adds to ``known``, and the known one it ends in.
+def _phrases(data: bytes, tree: dict[int, int], node: int = 0) -> tuple[list[int], int]:
+    """Where in ``data`` the phrases end that it adds to ``tree``, and the node reached last.
 
-    ``start`` is the unfinished phrase before ``data``.  Each character stands for a byte.
+    ``tree`` maps a node plus the byte after it to the next node.  Nodes are multiples of 256
+    and 0 is the root.  ``node`` is that of the unfinished phrase before ``data``.
     """
-    phrase, found = start, []
-    for byte in data.decode("latin-1"):
-        phrase += byte
-        if phrase not in known:
-            known.add(phrase)
-            found.append(phrase)
-            phrase = ""
-    return found, phrase
-
-
-def _smallest(data: bytes, phrases: list[str]) -> np.ndarray:
-    """The smallest hashes of ``phrases``, into which ``data`` was parsed."""
-    if not phrases:
-        return np.empty(0, np.uint32)
-    ends = np.cumsum(np.fromiter(map(len, phrases), np.int64, len(phrases)))
-    starts = np.append(0, ends[:-1])
+    ends, size, following = [], len(data), tree.get
+    rest = iter(data)
+    for byte in rest:
+        step = node + byte
+        node = following(step, 0)
+        if not node:
+            tree[step] = len(tree) + 1 << 8
+            ends.append(size - length_hint(rest))
+    return ends, node
+
+
+def _smallest(data: bytes, phrase_ends: list[int]) -> np.ndarray:
+    """The smallest hashes of the phrases of ``data``, given where they end."""
+    ends = np.array(phrase_ends, np.int64)
+    starts = np.append(0, ends[:-1])[: len(ends)]
+    best = np.empty(0, np.uint32)
+    cuts = [*np.flatnonzero(np.diff(starts // _CHUNK, prepend=-1)), len(ends)]
+    for low, high in pairwise(cuts):
+        first, last = int(starts[low]), int(ends[high - 1])
+        hashes = _hashes(data[first:last], starts[low:high] - first, ends[low:high] - first)
+        best = _distinct(np.concatenate([best, hashes]))
+    return best
+
+
+def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each part of ``data``; equal parts have equal ones, wherever they stand."""
     codes = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
     sums = np.append(np.uint64(0), np.cumsum(codes * _power(_MULTIPLIER, len(data)), dtype=np.uint64))
     x = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
     x ^= x >> np.uint64(31)
     x *= np.uint64(0xD6E8FEB86659FD93)
-    return _distinct((x >> np.uint64(32)).astype(np.uint32))
+    return (x >> np.uint64(32)).astype(np.uint32)
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -77,8 +91,7 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
 def signature(text: str | None) -> np.ndarray:
     """The smallest 32-bit hashes of the text's phrase set, ascending; empty if no text."""
     data = (text or "").encode("utf-8", "replace")
-    blocks = [data[at : at + DICTIONARY_BYTES] for at in range(0, len(data), DICTIONARY_BYTES)]
-    return _distinct(np.concatenate([np.empty(0, np.uint32), *[_smallest(b, _phrases(b, set())[0]) for b in blocks]]))
+    return _smallest(data, _phrases(data, {})[0])
 
 
 def resumable_signature(text: str, cut: int) -> tuple[np.ndarray, Callable[[str], np.ndarray]]:
@@ -87,18 +100,15 @@ def resumable_signature(text: str, cut: int) -> tuple[np.ndarray, Callable[[str]
     Given what follows there instead, it returns the signature of the changed text.  The
     common part is parsed once.
     """
-    head, known = text[:cut].encode("utf-8", "replace"), set()
-    if len(head) > DICTIONARY_BYTES:
-        return signature(text), lambda ending: signature(text[:cut] + ending)
-    first, start = _phrases(head, known)
+    head, tree = text[:cut].encode("utf-8", "replace"), {}
+    first, node = _phrases(head, tree)
 
     def resume(ending: str) -> np.ndarray:
         rest = ending.encode("utf-8", "replace")
-        if len(head) + len(rest) > DICTIONARY_BYTES:
-            return signature(text[:cut] + ending)
-        more, _ = _phrases(rest, known, start)
-        known.difference_update(more)
-        return _smallest(head + rest, first + more)
+        more, _ = _phrases(rest, tree, node)
+        for _ in more:
+            tree.popitem()  # the newest first, which leaves the common part
+        return _smallest(head + rest, first + [len(head) + end for end in more])
 
     return resume(text[cut:]), resume
 
