@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -66,6 +67,28 @@ def test_near_duplicate_groups_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_bits_are_the_majority_of_shingle_hashes():
+    text = "One two THREE\tfour one two three É x"
+    words = text.replace("\t", " ").replace("O", "o").replace("THREE", "three").split(" ")
+    hashes = [xxhash.xxh64(" ".join(words[i : i + 3]).encode(), seed=42).intdigest() for i in range(len(words) - 2)]
+    expected = sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) * 2 > len(hashes))
+    assert simhash.fingerprint(text) == expected
+    assert simhash.fingerprint("Two  words") == xxhash.xxh64(b"two words", seed=42).intdigest()
+
+
+def test_documents_without_or_with_shared_ids_keep_their_own_links(spark, monkeypatch):
+    near = {"base": 0, "middle": 0b111, "far": 0b111111, "other": 1 << 40 | 1 << 50 | 1 << 60 | 1 << 30}
+    prints = F.element_at(F.create_map(*[F.lit(x) for pair in near.items() for x in pair]), F.col("text")).cast("bigint")
+    monkeypatch.setattr(simhash, "simhash", lambda text, words: prints)
+    rows = [(2, "base"), (None, "middle"), (1, "far"), (1, "other"), (5, "other")]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.fingerprint, r.doc_id or 0, r.component_id) for r in found) == [
+        (0, 2, 1), (0b111, 0, 1), (0b111111, 1, 1), (near["other"], 1, 1), (near["other"], 5, 1)
+    ]
+    alone = simhash.near_duplicates(spark.createDataFrame([(None, "base"), (3, "other")], "doc_id bigint, text string")).collect()
+    assert {r.fingerprint: r.component_id for r in alone} == {0: None, near["other"]: 3}
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(6)
     texts = [bytes(rng.choice(letters) for _ in range(size)) for letters in (b"a", b"ab", bytes(range(256))) for size in (1, 2, 9, 400)]

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tierhouse.llm.graph import connected_components, settle
 
 HASH_SEED = 42
+#: Fingerprints whose index entries one task writes.
+FINGERPRINTS_PER_TASK = 20_000
 #: Shingles hashed at a time.
 _CHUNK = 1 << 16
 
@@ -87,12 +89,14 @@ def _segment_keys(fp: Column, max_bits: int) -> Column:
 
 def linked_fingerprints(fingerprints: DataFrame, fp: str, max_bits: int = 3) -> DataFrame:
     """All pairs ``a``, ``b`` of distinct fingerprints that differ in at most ``max_bits`` bits."""
-    entries = fingerprints.select(F.col(fp).alias("fp")).distinct().select("fp", F.inline(_segment_keys(F.col("fp"), max_bits)))
+    once = settle(fingerprints.select(F.col(fp).alias("fp")).distinct())
+    tasks = once.count() // FINGERPRINTS_PER_TASK + 1  # by size, as every row becomes dozens of entries
+    entries = once.repartition(tasks, "fp").select("fp", F.inline(_segment_keys(F.col("fp"), max_bits)))
     left = entries.where("bit IS NULL OR bit = 0").select("key", F.col("fp").alias("a"), F.col("bit").alias("bit_a"))
     right = entries.where("bit IS NULL OR bit = 1").select("key", F.col("fp").alias("b"), F.col("bit").alias("bit_b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    once = F.col("bit_a").isNotNull() & F.col("bit_b").isNotNull() | (F.col("a") < F.col("b"))
-    return left.join(right, "key").where(near & once & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    one_way = F.col("bit_a").isNotNull() & F.col("bit_b").isNotNull() | (F.col("a") < F.col("b"))
+    return left.join(right, "key").where(near & one_way & (F.col("a") != F.col("b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -101,14 +105,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     A group holds all documents that can be reached over links; ``component_id`` is its
     smallest key.  Documents without words have fingerprint 0 and link like any other.
     Equal fingerprints meet once, so a text that is copied very often costs no more.
+
+    Links run between fingerprints, not keys: a document without a key links others like
+    any other, and different texts that share a key stay apart.  A group in which no
+    document has a key has a null ``component_id``.
     """
     prints = settle(docs.select(F.col(key).alias("_id"), simhash(F.col(text), words).alias("fingerprint")))
     firsts = prints.groupBy("fingerprint").agg(F.min("_id").alias("_first"))
     links = linked_fingerprints(firsts, "fingerprint", max_bits)
-    a, b = (firsts.select(F.col("fingerprint").alias(x), F.col("_first").alias(f"first_{x}")) for x in "ab")
-    pairs = links.join(a, "a").join(b, "b").select("first_a", "first_b")
-    groups = connected_components(pairs, "first_a", "first_b")
-    found = firsts.join(groups, F.col("_first") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "_first").alias("component_id")
+    groups = connected_components(links, "a", "b")
+    placed = firsts.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component")
     )
+    smallest = placed.groupBy("component").agg(F.min("_first").alias("component_id"))
+    found = placed.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select(F.col("_id").alias(key), "fingerprint", "component_id")
