@@ -67,6 +67,18 @@ def test_near_duplicate_groups_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def _plan(df, capsys):
+    """The plan that ``df`` ran with."""
+    df.collect()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_grouping_gathers_no_table_on_the_driver(spark, capsys):
+    plan = _plan(simhash.near_duplicates(_docs(spark, "one two three four", "one two three four", "five", None)), capsys)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_fingerprint_bits_are_the_majority_of_shingle_hashes():
     text = "One two THREE\tfour one two three É x"
     words = text.replace("\t", " ").replace("O", "o").replace("THREE", "three").split(" ")

@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Alternates two steps until nothing changes: every node passes its smallest
     neighbour to its larger neighbours, then to its smaller ones.  Links become stars
     around the smallest node in a number of rounds that grows with the logarithm of
-    the path lengths.  Null ends and links of a node to itself are ignored.
+    the path lengths.  Null ends and links of a node to itself are ignored.  All joins
+    are merge joins, so no round gathers its links on the driver.
     """
     high, low = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
     edges = settle(links.where(F.col(a) != F.col(b)).select(high, low).distinct())
@@ -28,9 +29,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     while seen[0]:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        spread = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        spread = both.join(smallest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smallest = spread.groupBy("u").agg(F.min("v").alias("m"))
-        passed = spread.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        passed = spread.join(smallest.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = settle(passed.union(smallest.select("u", F.col("m").alias("v"))).distinct())
         now = _state(edges)
         if now == seen:

@@ -96,7 +96,7 @@ def linked_fingerprints(fingerprints: DataFrame, fp: str, max_bits: int = 3) ->
     right = entries.where("bit IS NULL OR bit = 1").select("key", F.col("fp").alias("b"), F.col("bit").alias("bit_b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     one_way = F.col("bit_a").isNotNull() & F.col("bit_b").isNotNull() | (F.col("a") < F.col("b"))
-    return left.join(right, "key").where(near & one_way & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    return left.join(right.hint("merge"), "key").where(near & one_way & (F.col("a") != F.col("b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -114,9 +114,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     firsts = prints.groupBy("fingerprint").agg(F.min("_id").alias("_first"))
     links = linked_fingerprints(firsts, "fingerprint", max_bits)
     groups = connected_components(links, "a", "b")
-    placed = firsts.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    # Merge joins: a broadcast one would gather a table as long as the corpus on the driver.
+    placed = firsts.join(groups.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = placed.groupBy("component").agg(F.min("_first").alias("component_id"))
-    found = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select(F.col("_id").alias(key), "fingerprint", "component_id")
+    found = placed.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(found.hint("merge"), "fingerprint").select(F.col("_id").alias(key), "fingerprint", "component_id")
