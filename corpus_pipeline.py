@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     named = docs.withColumn("_row", row)
     groups = simhash.near_duplicates(named.select("_row", "text"), key="_row", words=3, max_bits=3)
     chosen = groups.select(F.col("component_id").alias("_row")).distinct()
-    return named.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return named.join(chosen.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -79,6 +79,11 @@ def test_grouping_gathers_no_table_on_the_driver(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_dropping_near_duplicates_gathers_no_table_on_the_driver(spark, capsys):
+    plan = _plan(corpus_pipeline.drop_near_duplicates(spark, _docs(spark, "one two three four", "one two three four", "five"), ""), capsys)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_fingerprint_bits_are_the_majority_of_shingle_hashes():
     text = "One two THREE\tfour one two three É x"
     words = text.replace("\t", " ").replace("O", "o").replace("THREE", "three").split(" ")
