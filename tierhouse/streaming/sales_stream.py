@@ -10,7 +10,7 @@ a checkpoint folder, so a restart resumes without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators import latest_per_key
@@ -29,9 +29,9 @@ def sales_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def typed_sales_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The sales stream converted by the Bronze rules, with ``file_id``."""
-    return sales_file_stream(spark, landing_dir).select(*bronze._sales_details_columns(), "file_id")
+def typed_sales_stream(spark: SparkSession, landing_dir: str, *keep: Column) -> DataFrame:
+    """The sales stream converted by the Bronze rules, with ``file_id`` and the columns to keep."""
+    return sales_file_stream(spark, landing_dir).select(*bronze._sales_details_columns(), "file_id", *keep)
 
 
 def _run(writer) -> None:
@@ -90,31 +90,39 @@ def weekly_revenue_watermarked(
 ) -> DataFrame:
     """Weekly revenue with an event-time watermark, counting lines dropped as too late.
 
-    Before each batch the watermark is the latest order date of all earlier
-    batches minus ``lateness_days``; lines of the batch dated before it are
-    dropped.  Spark's own aggregation watermark judges late rows against the
-    watermark of two batches back, so the watermark is kept here explicitly:
-    each batch stores its high-water mark next to its weekly counts, keyed by
-    epoch, and a replayed batch reads only earlier epochs, which keeps restarts
-    exact.
+    Before each file the watermark is the latest order date of all files that
+    arrived earlier minus ``lateness_days``; lines of the file dated before it are
+    dropped.  Spark's own aggregation watermark moves between micro-batches only, so
+    the watermark is kept here explicitly: within a batch files go by arrival, and
+    each batch stores its high-water mark next to its weekly counts, keyed by epoch.
+    A replayed batch reads only earlier epochs, which keeps restarts exact.
     """
-    rows = typed_sales_stream(spark, landing_dir).where(F.col("sls_order_dt").isNotNull())
+    arrival = [F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("file")]
+    rows = typed_sales_stream(spark, landing_dir, *arrival).where(F.col("sls_order_dt").isNotNull())
     marks_dir = f"{target_dir}/_high_water"
     counts_dir = f"{target_dir}/weeks"
 
     def process(batch: DataFrame, epoch: int) -> None:
         earlier = read_stored(spark, marks_dir, "high_water date, epoch int").where(F.col("epoch") < epoch)
-        watermark = F.date_sub(earlier.select(F.max("high_water")).scalar(), lateness_days)
-        late = F.coalesce(F.col("sls_order_dt") < watermark, F.lit(False))
-        weeks = batch.groupBy(F.date_trunc("week", "sls_order_dt").cast("date").alias("week_start")).agg(
-            F.count_if(~late).alias("kept_lines"),
-            F.sum(F.when(~late, F.coalesce("sls_amount", zero()))).cast("decimal(20,2)").alias("kept_revenue"),
-            F.count_if(late).alias("dropped_lines"),
+        # Whether a line is late depends on its file and day alone.
+        days = batch.groupBy("arrived", "file", "sls_order_dt").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("sls_amount", zero())).alias("revenue")
+        ).persist()
+        latest = days.groupBy("arrived", "file").agg(F.max("sls_order_dt").alias("latest"))
+        before = Window.orderBy("arrived", "file").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.greatest(F.max("latest").over(before), F.lit(earlier.agg(F.max("high_water")).first()[0]).cast("date"))
+        marks = latest.select("file", F.date_sub(seen, lateness_days).alias("watermark"))
+        late = F.coalesce(F.col("sls_order_dt") < F.col("watermark"), F.lit(False))
+        weeks = days.join(marks, "file").groupBy(F.date_trunc("week", "sls_order_dt").cast("date").alias("week_start")).agg(
+            F.sum(F.when(late, 0).otherwise(F.col("lines"))).alias("kept_lines"),
+            F.sum(F.when(~late, F.col("revenue"))).cast("decimal(20,2)").alias("kept_revenue"),
+            F.sum(F.when(late, F.col("lines")).otherwise(0)).alias("dropped_lines"),
         )
         weeks.write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch}")
-        batch.agg(F.max("sls_order_dt").alias("high_water")).write.mode("overwrite").parquet(
+        days.agg(F.max("sls_order_dt").alias("high_water")).write.mode("overwrite").parquet(
             f"{marks_dir}/epoch={epoch}"
         )
+        days.unpersist()
 
     _run(rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir))
     weeks = read_stored(spark, counts_dir, "week_start date, kept_lines bigint, kept_revenue decimal(20,2), dropped_lines bigint")
