@@ -73,3 +73,22 @@ def test_weekly_watermark_matches_brute_force_and_restart(spark, tmp_path):
     got = {r.week_start: (r.kept_lines, float(r.kept_revenue), r.dropped_lines) for r in out.collect()}
     assert got == _brute_force_weeks(30)
     assert sum(v[2] for v in got.values()) == 3
+
+
+def _batches(folder):
+    return len([name for name in os.listdir(folder) if name.isdigit()])
+
+
+def test_small_files_share_a_batch_of_daily_revenue(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / p) for p in ("land", "table", "ckpt"))
+    _land(spark, landing, [1, 2, 3])
+    assert sum(r.lines for r in daily_revenue_stream(spark, landing, target, ckpt).collect()) == 10
+    assert _batches(f"{ckpt}/commits") == 1
+
+
+def test_weekly_watermark_moves_between_files_of_one_batch(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / p) for p in ("land", "table", "ckpt"))
+    _land(spark, landing, [3, 1, 2])
+    out = weekly_revenue_watermarked(spark, landing, target, ckpt, lateness_days=30)
+    assert {r.week_start: (r.kept_lines, float(r.kept_revenue), r.dropped_lines) for r in out.collect()} == _brute_force_weeks(30)
+    assert _batches(f"{ckpt}/commits") == 1

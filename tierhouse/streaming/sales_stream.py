@@ -2,10 +2,11 @@
 
 Extract files land in a folder as Parquet files of the raw sales columns, one
 per delivered file (optionally under ``file_id=<n>`` folders).  The stream
-reads them with the declared schema, one file per micro-batch in arrival
-order, and converts rows with the Bronze rules.  Every job runs until all
-files present have been processed (``availableNow``) and keeps its progress in
-a checkpoint folder, so a restart resumes without losing or repeating rows.
+reads them with the declared schema in arrival order, as many files to a
+micro-batch as its size allows, and converts rows with the Bronze rules.  Every
+job runs until all files present have been processed (``availableNow``) and keeps
+its progress in a checkpoint folder, so a restart resumes without losing or
+repeating rows.
 """
 
 from __future__ import annotations
@@ -20,11 +21,16 @@ from tierhouse.schemas import RAW_SCHEMAS
 from tierhouse.sources.storage import read_stored
 
 
-def sales_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw sales rows as a stream, ``files_per_batch`` extract files per micro-batch."""
+#: Size of the files in one micro-batch.  Every batch has fixed costs, so their number
+#: follows the amount of data and not the number of files.
+BATCH_BYTES = 256 << 20
+
+
+def sales_file_stream(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw sales rows as a stream; a micro-batch takes whole files up to ``batch_bytes``, at least one."""
     return (
         spark.readStream.schema(RAW_SCHEMAS["sales_details_raw"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing_dir)
     )
 
