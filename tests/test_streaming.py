@@ -79,6 +79,13 @@ def _batches(folder):
     return len([name for name in os.listdir(folder) if name.isdigit()])
 
 
+def test_small_files_share_a_batch_of_ingestion(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / p) for p in ("land", "table", "ckpt"))
+    _land(spark, landing, [1, 2, 3])
+    assert ingest_sales_stream(spark, landing, target, ckpt).count() == 10
+    assert _batches(f"{ckpt}/commits") == 1
+
+
 def test_small_files_share_a_batch_of_daily_revenue(spark, tmp_path):
     landing, target, ckpt = (str(tmp_path / p) for p in ("land", "table", "ckpt"))
     _land(spark, landing, [1, 2, 3])
