@@ -9,7 +9,8 @@ change: a token list is the greedy encoding of its bytes exactly when every pair
 of neighbours is, and all pairs left and right of the window were so before.
 Joining is associative, so long inputs can be encoded in parts in any grouping.
 
-Decoding maps ids to bytes and concatenates them up the same kind of tree.
+Decoding looks up the bytes of all ids of a batch at once; laid end to end they are
+the texts.
 """
 
 from __future__ import annotations
@@ -36,9 +37,6 @@ LEAF_BYTES = 64
 #: Encoded pieces a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_PIECES = 400_000
 
-#: Token ids that are decoded in one step; longer lists are decoded by halves.
-LEAF_IDS = 1 << 16
-
 
 class Codec:
     """Encoder and decoder for one table of token ranks."""
@@ -48,6 +46,7 @@ class Codec:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self._pieces = regex.compile(pattern)
         self._known = _KnownPieces(self)
+        self._by_rank = pa.array(map(self.token_bytes.get, range(max(self.token_bytes, default=-1) + 1)), pa.large_binary())
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text`` as int32; special-token strings are ordinary text."""
@@ -106,10 +105,17 @@ class Codec:
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a list of token ids."""
-        if len(ids) <= LEAF_IDS:
-            return b"".join(map(self.token_bytes.__getitem__, ids))
-        half = len(ids) // 2
-        return self.decode(ids[:half]) + self.decode(ids[half:])
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of token ids; a null list has none."""
+        tokens = self._by_rank.take(lists.flatten())
+        if tokens.null_count:
+            raise KeyError("a token id that the ranks don't hold")
+        lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+        texts = ends[np.cumsum([0, *lengths])]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(texts), tokens.buffers()[2] or pa.py_buffer(b"")])
 
 
 class _KnownPieces(dict):
@@ -162,6 +168,6 @@ def decode_ids(ids: Column, rank_lines: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(rank_lines)
         for batch in batches:
-            yield pa.array([own.decode(value.as_py() or []) for value in batch], pa.binary())
+            yield own.decode_lists(batch).cast(pa.binary())
 
     return decode(ids)
