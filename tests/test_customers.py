@@ -101,6 +101,17 @@ def test_product_sets_equal_brute_force(spark):
     assert purchase_patterns.product_sets(spark.createDataFrame([], SALES)).count() == 0
 
 
+def test_orders_keep_only_products_of_common_sets(spark):
+    orders = {f"SO{i}": ["A", "B", "C", f"X{i}"] for i in range(3)} | {"SO3": ["A", "B", "Y"], "SO4": ["A", "Y", "Z"]}
+    rows = spark.createDataFrame(list(orders.items()), "sls_ord_num string, items array<string>")
+    left = lambda df, size, least: {r[0]: r[1] for r in purchase_patterns._without_rare(df, size, least).collect()}
+    assert left(rows, 2, 3) == {"SO0": ["A", "B", "C"], "SO1": ["A", "B", "C"], "SO2": ["A", "B", "C"], "SO3": ["A", "B"]}
+    assert left(rows, 3, 3) == {f"SO{i}": ["A", "B", "C"] for i in range(3)}
+    long = spark.createDataFrame([("long", [f"P{i:03}" for i in range(100)])], rows.schema)
+    found = left(rows.union(long), 3, 4)  # the long order may hold A, B and C
+    assert found.pop("long") == [f"P{i:03}" for i in range(100)] and set(found) == {"SO0", "SO1", "SO2"}
+
+
 def test_episodes_equal_brute_force(spark):
     rng = random.Random(4)
     start = date(2024, 1, 1)
