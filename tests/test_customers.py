@@ -6,6 +6,8 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,28 @@ def test_recommendations_are_new_listed_products_in_order(spark):
     assert recommendations.recommend(bought, listed.limit(0)).count() == 0
 
 
+def test_best_products_equal_a_full_ranking():
+    rng = np.random.default_rng(3)
+    items = rng.permutation(9_000)
+    factors = np.round(rng.normal(size=(9_000, 4)) * rng.pareto(2, size=(9_000, 1)), 2)
+    factors[:50] = factors[50:100]  # equal scores
+    users = rng.normal(size=(30, 4))
+    owned = [rng.choice(10_000, size=n * 300, replace=False).tolist() for n in range(30)]
+    owned[-1] = list(range(8_997))
+    batch = pa.RecordBatch.from_pydict({"customer": [str(i) for i in range(30)], "owned": owned, "features": users.tolist()})
+    found = defaultdict(list)
+    for r in next(recommendations._best_new(items, factors, 5)(iter([batch]))).to_pylist():
+        found[r["customer"]].append(r["item"])
+    for i, user in enumerate(users):
+        ranking = sorted((-round(float(s), 9), int(item)) for s, item in zip(factors @ user, items) if item not in set(owned[i]))
+        assert found[str(i)] == [item for _, item in ranking[:5]]
+
+
+def test_short_factors_are_not_scored():
+    lengths = np.array([5.0, 3.0, 3.0, 1.0, 0.0])
+    assert [recommendations.may_reach(lengths, 2.0, least) for least in (11, 6, 5, 0, -np.inf)] == [0, 3, 3, 5, 5]
+
+
 @pytest.fixture(scope="module")
 def typed_sales(spark, small_dir):
     return Warehouse(spark, small_dir).bronze_sales_details.where("sls_cust_key IS NOT NULL AND sls_prd_key IS NOT NULL").cache()
