@@ -15,7 +15,7 @@ from tierhouse.functions import (
     parse_decimal,
     parse_int,
 )
-from tierhouse.operators import contract_violations, dense_keys, enforce_contract, latest_per_key, row_count
+from tierhouse.operators import contract_violations, dense_keys, enforce_contract, latest_per_key, left_lookup, row_count
 from tierhouse.plans import bronze, gold, silver
 from tierhouse.schemas import SILVER_CONTRACTS
 from tierhouse.sources.lines import split_delimited_line
@@ -169,6 +169,25 @@ def test_fact_lookups_fold_keys_and_suffix(spark):
     assert so2 == [(None, None, None)]
 
 
+def test_lookup_deals_frequent_and_missing_keys_over_tasks(spark):
+    lines = spark.range(6000).select(
+        F.col("id").cast("string").alias("number"), F.when(F.col("id") % 3 == 0, "big").when(F.col("id") % 3 == 1, F.col("id").cast("string")).alias("key")
+    )
+    dim = spark.createDataFrame([("big", 1), ("big", 2), ("4", 3), (None, 4)], "k string, value int").hint("shuffle_merge")
+    found = left_lookup(lines, dim, F.col("key"), "k", ["value"], "number", 16)
+    assert found.columns == ["number", "key", "value"]
+    counts = {(r.key, r.value): r["count"] for r in found.where("key = 'big' OR key IS NULL OR value = 3").groupBy("key", "value").count().collect()}
+    assert counts == {("big", 1): 2000, ("big", 2): 2000, ("4", 3): 1, (None, None): 2000}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for key in ("key = 'big'", "key IS NULL"):
+            tasks = found.withColumn("task", F.spark_partition_id()).where(key).groupBy("task").count().collect()
+            assert max(r["count"] for r in tasks) < 0.6 * sum(r["count"] for r in tasks)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_latest_per_key_keeps_null_key_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), (1, 3)], "k int, v int")
     out = {tuple(r) for r in latest_per_key(df, ["k"], [F.col("v").desc()]).collect()}
