@@ -43,6 +43,11 @@ def test_compact_dates(spark):
     assert got == [date(2024, 2, 29), None, None, None, date(2024, 1, 1), None, None]
 
 
+def test_compact_dates_need_eight_digits(spark):
+    texts = ["2024011T", "202401T1", "2024 1 1", "2024-1-1", "+2024011", "2024011\t", "20241301", "20240100", "99991231", None]
+    assert _one(spark, texts, parse_compact_date) == [None] * 8 + [date(9999, 12, 31), None]
+
+
 def test_birth_date_repair(spark):
     values = ["05/03/1980", "5–3–1980", "31-02-1980", "1980-03-05", "05-03-1700",
               " 05-03-1980", "05-03-1980\t", " ", None]
