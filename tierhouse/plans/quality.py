@@ -109,9 +109,13 @@ def delivery_rank() -> Column:
 
 
 def sales_lines_deduplicated(raw_sales: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per distinct raw sales line with copies, files and first delivering file."""
+    """One row per distinct raw sales line with copies, files and first delivering file.
+
+    Few lines have copies, so combining them before a shuffle gains little.  Bringing copies
+    together first lets the count of files and the other results share one shuffle.
+    """
     files = manifest.select("file_id", "delivered_at")
-    rows = raw_sales.join(files, "file_id", "left")
+    rows = raw_sales.join(files, "file_id", "left").repartition(*SALES_TEXT_COLUMNS)
     return rows.groupBy(*SALES_TEXT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("file_id").alias("files"),
