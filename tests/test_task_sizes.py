@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from tierhouse.plans import gold, reports
+from tierhouse.plans import gold, incremental, reports
 
 SALES = (
     "sls_ord_num string, sls_prd_key string, sls_cust_key string, sls_order_dt date, sls_ship_dt date, "
@@ -31,3 +31,10 @@ def test_lines_are_summed_once_for_customers_that_share_a_suffix(spark):
         assert report(lines, owners=owners).select(expected.columns).sort(expected.columns).collect() == expected.sort(expected.columns).collect()
     got = {r.customer_key: (r.orders, r.lines, r.revenue) for r in reports.customer_totals(lines, owners).collect()}
     assert got == {1: (2, 6, Decimal(10)), 2: (2, 6, Decimal(10)), 3: (0, 1, Decimal(5))}
+
+
+def test_new_files_are_written_in_few_parts(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 6).selectExpr("id", "id % 2 as file_id")
+    incremental._write_new_partitions(rows, str(tmp_path / "data"))
+    assert len(list(tmp_path.glob("data/file_id=0/*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 60

@@ -42,7 +42,8 @@ class FileLog:
 
 
 def _write_new_partitions(rows: DataFrame, data_path: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
+    """Write ``rows`` by file.  They are first dealt in parts of bounded size, since each task sorts what it writes."""
+    rows.hint("rebalance", F.col("file_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
         data_path
     )
 
