@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from tierhouse.plans import gold, incremental, reports
+from tierhouse.plans import gold, incremental, load_changes, reports
 
 SALES = (
     "sls_ord_num string, sls_prd_key string, sls_cust_key string, sls_order_dt date, sls_ship_dt date, "
@@ -38,3 +38,9 @@ def test_new_files_are_written_in_few_parts(spark, tmp_path):
     incremental._write_new_partitions(rows, str(tmp_path / "data"))
     assert len(list(tmp_path.glob("data/file_id=0/*.parquet"))) == 1
     assert spark.read.parquet(str(tmp_path / "data")).count() == 60
+
+
+def test_loads_are_compared_after_their_rows_moved(spark):
+    load = {"items": spark.range(4)}
+    plan = load_changes.layer_changes(load, load)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("Aggregate") < plan.index("Exchange")
